@@ -22,9 +22,9 @@ def _typed_attribute(key: str, variant_type: str, cast: str) -> Column:
     return F.when(is_object & of_type, field.cast(cast))
 
 
-def normalize_spans(spans: DataFrame) -> DataFrame:
+def normalize_spans(spans: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per span_id (re-exports are exact copies) with duration and typed attributes."""
-    dedup = spans.dropDuplicates(["span_id"])
+    dedup = spans.dropDuplicates(["span_id"]) if deduplicate else spans
     parsed = dedup.withColumn("_attrs", F.expr("try_parse_json(attributes)"))
     micros = F.expr("timestampdiff(MICROSECOND, start_time, end_time)")
     duration = F.when(F.col("end_time") >= F.col("start_time"), micros / F.lit(1000.0))

@@ -37,6 +37,7 @@ POINT_SCHEMA = T.StructType([
     T.StructField("payload", PAYLOAD_TYPE),
     T.StructField("model", T.StringType()),
     T.StructField("indexed_at", T.TimestampNTZType()),
+    T.StructField("revision", T.IntegerType()),
 ])
 POINT_COLUMNS = [f.name for f in POINT_SCHEMA.fields]
 
@@ -267,7 +268,8 @@ FROM ranked WHERE rank <= 4 GROUP BY point_id
 
 def new_points(chunks: DataFrame, docs: DataFrame, manifest: Manifest, embedder, batch_size: int = 5) -> DataFrame:
     """Points for chunks: id from (doc_id, chunk_index), embedded vector, payload from the document."""
-    meta = docs.select("doc_id", "source", "title", "author", "created_at", "document_type")
+    meta_cols = ["doc_id", "source", "title", "author", "created_at", "document_type"]
+    meta = docs.select(*meta_cols, *(["revision"] if "revision" in docs.columns else []))
     joined = chunks.join(meta, "doc_id", "left")
     return joined.select(
         F.xxhash64(F.lit("point"), F.col("doc_id"), F.col("chunk_index")).alias("point_id"),
@@ -276,4 +278,5 @@ def new_points(chunks: DataFrame, docs: DataFrame, manifest: Manifest, embedder,
         F.struct(F.col("chunk_text").alias("text"), "source", "title", "author", "created_at",
                  "document_type").alias("payload"),
         F.lit(manifest.model).alias("model"),
-        F.localtimestamp().cast("timestamp_ntz").alias("indexed_at"))
+        F.localtimestamp().cast("timestamp_ntz").alias("indexed_at"),
+        (F.col("revision") if "revision" in joined.columns else F.lit(None)).cast("int").alias("revision"))

@@ -10,7 +10,6 @@ unless a caller passes others to the underlying operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeinsight.functions.backends import EchoGenerator, HashingEmbedder
 from lakeinsight.operators import chunking, documents, prompts, rag, vectors
@@ -179,5 +178,9 @@ def run_question_set_answers(spark: SparkSession, data_dir: str) -> DataFrame:
                                     default_generator())
 
 
-def keep(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])
+def run_rag_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lakeinsight.plans.rag_suite import rag_suite_run
+
+    return rag_suite_run(spark, read_table(spark, data_dir, "guides"), attached_collection(spark, data_dir),
+                         read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "prompt_templates"),
+                         MANIFEST, default_embedder(), default_generator())
