@@ -89,10 +89,27 @@ def read_points(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema(POINT_SCHEMA).parquet(*paths)
 
 
+def conform_points(points: DataFrame) -> DataFrame:
+    """Select the point columns in schema order; missing columns and payload fields become null."""
+    have = set(points.columns)
+    payload_fields = (set(points.schema["payload"].dataType.fieldNames()) if "payload" in have else set())
+    cols = []
+    for f in POINT_SCHEMA.fields:
+        if f.name == "payload":
+            cols.append(F.struct(*[
+                (F.col(f"payload.{p.name}") if p.name in payload_fields else F.lit(None)).cast(p.dataType).alias(p.name)
+                for p in PAYLOAD_TYPE.fields]).alias("payload"))
+        elif f.name in have:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return points.select(*cols)
+
+
 def replace_points(spark: SparkSession, root: str, points: DataFrame, manifest: Manifest) -> None:
     """Write the points as a new version, then switch the collection to it."""
     path = f"{root.rstrip('/')}/versions/{__import__('uuid').uuid4().hex}"
-    points.select(*POINT_COLUMNS).write.mode("errorifexists").parquet(path)
+    conform_points(points).write.mode("errorifexists").parquet(path)
     _point(spark, root, [path], manifest)
 
 
@@ -101,7 +118,7 @@ def append_points(spark: SparkSession, root: str, points: DataFrame, manifest: M
     pointer = versioned.read_pointer(spark, root)
     paths = _paths(pointer) if pointer else []
     path = f"{root.rstrip('/')}/appends/{__import__('uuid').uuid4().hex}"
-    points.select(*POINT_COLUMNS).write.mode("errorifexists").parquet(path)
+    conform_points(points).write.mode("errorifexists").parquet(path)
     _point(spark, root, paths + [path], manifest)
 
 
@@ -147,7 +164,8 @@ def current_valid_points(points: DataFrame, manifest: Manifest) -> DataFrame:
 def index_upsert(spark: SparkSession, root: str, writes: DataFrame, manifest: Manifest) -> DataFrame:
     """Apply point writes as an upsert keyed by (doc_id, chunk_index); write a new version, then switch."""
     existing = read_points(spark, root)
-    combined = writes if existing is None else existing.unionByName(writes.select(*existing.columns))
+    writes = conform_points(writes)
+    combined = writes if existing is None else existing.unionByName(writes)
     replace_points(spark, root, upsert_winners(combined), manifest)
     return read_points(spark, root).select("doc_id", "chunk_index", "point_id", "start_index", "model",
                                            "indexed_at")
