@@ -69,11 +69,11 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str, probs:
     balances work; results are exact.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, value)
-    cuts = [i / buckets for i in range(1, buckets)]
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                    F.percentile_approx(value, cuts, 10000).alias("_cuts"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = F.percentile_approx(value, probs, 10000) if probs else F.array().cast("array<double>")
+    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), cuts.alias("_cuts"))
     bucketed = _join_null_safe(vals, stats, keys, "inner").select(
-        *keys, value, "_n", F.size(F.filter("_cuts", lambda c: c < F.col(value))).alias("_b"))
+        *keys, value, "_n", F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(value))), F.lit(0)).alias("_b"))
     counts = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = counts.withColumn("_through", F.sum("_c").over(w)).withColumn("_before", F.col("_through") - F.col("_c"))
