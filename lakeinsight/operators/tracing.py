@@ -69,8 +69,8 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str, probs:
     balances work; results are exact.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, value)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = F.percentile_approx(value, probs, 10000) if probs else F.array().cast("array<double>")
+    cut_probs = [i / buckets for i in range(1, buckets)]
+    cuts = F.percentile_approx(value, cut_probs, 10000) if cut_probs else F.array().cast("array<double>")
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), cuts.alias("_cuts"))
     bucketed = _join_null_safe(vals, stats, keys, "inner").select(
         *keys, value, "_n", F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(value))), F.lit(0)).alias("_b"))
