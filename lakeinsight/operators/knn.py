@@ -104,10 +104,11 @@ def knn_exact(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
     p = points.select(F.col(point_id).cast("bigint").alias("point_id"), F.col(vector).alias("vector"))
     n_q, n_p = q.count(), p.count()
     qb, pb = max(1, math.ceil(n_q / block_rows)), max(1, math.ceil(n_p / block_rows))
-    q_rep = q.select("*", F.pmod(F.xxhash64("query_id"), F.lit(qb)).alias("_qb"),
+    # Block keys must be int on both sides (sequence gives int): cogroup matches groups by key hash.
+    q_rep = q.select("*", F.pmod(F.xxhash64("query_id"), F.lit(qb)).cast("int").alias("_qb"),
                      F.explode(F.sequence(F.lit(0), F.lit(pb - 1))).alias("_pb"))
     p_rep = p.select("*", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
-                     F.pmod(F.xxhash64("point_id"), F.lit(pb)).alias("_pb"))
+                     F.pmod(F.xxhash64("point_id"), F.lit(pb)).cast("int").alias("_pb"))
     hits = (q_rep.groupBy("_qb", "_pb").cogroup(p_rep.groupBy("_qb", "_pb"))
             .applyInPandas(_kernel(k, exclude_self), HIT_SCHEMA))
     return _rank_hits(hits, k)
@@ -145,14 +146,15 @@ def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
             return pd.Series([row.tolist() for row in top])
         return assign
 
-    p_cells = p.select("*", F.element_at(nearest(1)("vector"), 1).alias("_cell"))
+    p_cells = p.select("*", F.element_at(nearest(1)("vector"), 1).cast("int").alias("_cell"))
     q_cells = q.select("*", F.explode(nearest(probe)("vector")).alias("_cell"))
     sizes = p_cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("_n"))
     blocks = sizes.select("_cell", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int").alias("_nb"))
     p_blk = (p_cells.join(blocks, "_cell")
-             .select("point_id", "vector", "_cell", F.pmod(F.xxhash64("point_id"), F.col("_nb")).alias("_pb")))
+             .select("point_id", "vector", "_cell", F.pmod(F.xxhash64("point_id"), F.col("_nb")).cast("int").alias("_pb")))
     q_blk = (q_cells.join(blocks, "_cell")
-             .select("query_id", "vector", "_cell", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_pb")))
+             .select("query_id", "vector", "_cell",
+                     F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_pb")))
     hits = (q_blk.groupBy("_cell", "_pb").cogroup(p_blk.groupBy("_cell", "_pb"))
             .applyInPandas(_kernel(k, exclude_self), HIT_SCHEMA)).dropDuplicates(["query_id", "point_id"])
     ranked = _rank_hits(hits, k)
