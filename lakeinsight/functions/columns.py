@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A date prefix: YYYY-MM-DD, then the end of the string, a 'T' or a space.
@@ -61,3 +61,12 @@ def month_name(month: Column) -> Column:
 def safe_divide(numerator: Column, denominator: Column) -> Column:
     """Null when the denominator is 0 or null."""
     return F.try_divide(numerator, F.when(denominator != 0, denominator))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Hint a broadcast only after checking the table's size; larger tables join by shuffle.
+
+    Meant for small dimension tables (templates, label lists); the count is an
+    action over that small table only.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

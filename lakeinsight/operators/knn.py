@@ -97,12 +97,18 @@ def _rank_hits(hits: DataFrame, k: int) -> DataFrame:
 
 def knn_exact(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool = False,
               block_rows: int = 4096, query_id: str = "query_id", point_id: str = "point_id",
-              vector: str = "vector") -> DataFrame:
-    """Top k points for every query: (query_id, rank, point_id, score)."""
+              vector: str = "vector", n_queries: int | None = None, n_points: int | None = None) -> DataFrame:
+    """Top k points for every query: (query_id, rank, point_id, score).
+
+    ``n_queries`` / ``n_points`` (upper bounds are fine) size the blocks; when
+    not given they are counted, so pass them when the inputs are costly to
+    recompute.
+    """
     ship_package(queries.sparkSession)
     q = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(vector).alias("vector"))
     p = points.select(F.col(point_id).cast("bigint").alias("point_id"), F.col(vector).alias("vector"))
-    n_q, n_p = q.count(), p.count()
+    n_q = q.count() if n_queries is None else n_queries
+    n_p = p.count() if n_points is None else n_points
     qb, pb = max(1, math.ceil(n_q / block_rows)), max(1, math.ceil(n_p / block_rows))
     # Block keys must be int on both sides (sequence gives int): cogroup matches groups by key hash.
     q_rep = q.select("*", F.pmod(F.xxhash64("query_id"), F.lit(qb)).cast("int").alias("_qb"),
@@ -115,7 +121,8 @@ def knn_exact(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
 
 
 def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool = False,
-            clusters: int | None = None, nprobe: int = 6, block_rows: int = 4096, seed: int = 7) -> DataFrame:
+            clusters: int | None = None, nprobe: int = 6, block_rows: int = 4096, seed: int = 7,
+            train_rows: int = 200_000) -> DataFrame:
     """Approximate top k via KMeans cells; queries short of k candidates fall back to exact search.
 
     Input columns: queries (query_id, vector), points (point_id, vector).
@@ -130,8 +137,13 @@ def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
     if clusters is None:
         clusters = max(1, int(round(math.sqrt(n_p) / 2)))
     unit = F.transform("vector", lambda x: x / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, y: a + y * y)))
-    train = p.where(F.exists("vector", lambda x: x != 0)).select(array_to_vector(unit).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=20, initSteps=2).fit(train)
+    usable_points = p.where(F.exists("vector", lambda x: x != 0))
+    # Cell centres are learnt from a bounded sample (every point is still assigned and searched);
+    # the sample only shapes the cells, never which rows are answered.
+    fraction = min(1.0, train_rows / max(n_p, 1))
+    train = usable_points.sample(fraction=fraction, seed=seed) if fraction < 1.0 else usable_points
+    model = KMeans(k=clusters, seed=seed, maxIter=10, initSteps=2).fit(
+        train.select(array_to_vector(unit).alias("features")))
     centers = np.vstack([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
     probe = min(nprobe, len(centers))
 
@@ -158,10 +170,10 @@ def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
     hits = (q_blk.groupBy("_cell", "_pb").cogroup(p_blk.groupBy("_cell", "_pb"))
             .applyInPandas(_kernel(k, exclude_self), HIT_SCHEMA)).dropDuplicates(["query_id", "point_id"])
     ranked = _rank_hits(hits, k)
-    usable = p.where(F.exists("vector", lambda x: x != 0)).count()
+    usable = usable_points.count()
     want = min(k, usable - 1 if exclude_self else usable)
     complete_ids = (ranked.groupBy("query_id").agg(F.count(F.lit(1)).alias("_got"))
                     .where(F.col("_got") >= want).select("query_id"))
     short = q.join(complete_ids, "query_id", "left_anti")
-    exact = knn_exact(short, p, k, exclude_self, block_rows)
+    exact = knn_exact(short, p, k, exclude_self, block_rows, n_points=n_p)
     return ranked.join(complete_ids, "query_id", "left_semi").unionByName(exact)
