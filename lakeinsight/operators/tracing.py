@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeinsight.session import checkpoint_root
+from lakeinsight.session import checkpoint_root, reuse
 
 SPAN_COLUMNS = ["span_id", "trace_id", "parent_id", "project", "name", "start_time", "end_time", "duration_ms",
                 "status", "error", "model", "tokens_in", "tokens_out"]
@@ -68,7 +68,7 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str, probs:
     rank, and only that range's rows are sorted. The approximation only
     balances work; results are exact.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*keys, value)
+    vals = reuse(df.where(F.col(value).isNotNull()).select(*keys, value))
     cut_probs = [i / buckets for i in range(1, buckets)]
     cuts = F.percentile_approx(value, cut_probs, 10000) if cut_probs else F.array().cast("array<double>")
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), cuts.alias("_cuts"))
@@ -94,6 +94,7 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str, probs:
 def trace_summary(spans: DataFrame) -> DataFrame:
     """Calls, errors, unfinished spans, tokens and latency per (project, name)."""
     keys = ["project", "name"]
+    spans = reuse(spans.select(*keys, "status", "duration_ms", "tokens_in", "tokens_out"))
     base = spans.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.col("status") == "ERROR").alias("errors"),
@@ -135,7 +136,7 @@ def trace_tree(spans: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """
     spark = spans.sparkSession
     checkpoint_root(spark)
-    nodes = spans.select("span_id", "trace_id", "parent_id")
+    nodes = reuse(spans.select("span_id", "trace_id", "parent_id"))
     parents = nodes.select(F.col("span_id").alias("_pid"), F.col("trace_id").alias("_ptrace"))
     start = nodes.join(parents, (F.col("parent_id") == F.col("_pid")) & (F.col("trace_id") == F.col("_ptrace")), "left")
     state = start.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeinsight.operators import features, profile, reports, sql_reports, windows
 from lakeinsight.operators.transactions import enrich_transactions, transaction_quality_report
 from lakeinsight.plans import analytics
-from lakeinsight.session import run_folder
+from lakeinsight.session import reuse, run_folder
 from lakeinsight.sources import lake
 from lakeinsight.sources.tables import read_table, read_transactions
 
@@ -106,7 +106,7 @@ def run_string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = load_tx(spark, data_dir)
+    tx = reuse(load_tx(spark, data_dir))
     return features.assemble_features(tx, features.string_index(tx))
 
 
@@ -115,7 +115,7 @@ def run_ml_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = load_tx(spark, data_dir)
+    tx = reuse(load_tx(spark, data_dir))
     feature_table = features.ml_feature_table(tx)
     return profile.table_shape({"customer_profiles": read_table(spark, data_dir, "customer_profiles"),
                                 "tx": tx, "features": feature_table})

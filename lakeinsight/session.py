@@ -79,3 +79,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("lakeinsight", os.path.relpath(full, package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def reuse(df):
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored copy.
+
+    For operators that read their input in several branches (a rank and a
+    mean, several percentiles): without it each branch would recompute the
+    input, including its deduplication shuffle. ``checkpoint`` also cuts the
+    lineage, so a lost executor re-reads stored blocks instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
