@@ -122,6 +122,42 @@ def append_points(spark: SparkSession, root: str, points: DataFrame, manifest: M
     _point(spark, root, paths + [path], manifest)
 
 
+def read_bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """Per-bucket folders of a bucketed collection (empty for an unbucketed one)."""
+    pointer = versioned.read_pointer(spark, root)
+    if pointer is None:
+        return {}
+    out = {}
+    for path in _paths(pointer):
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith("bucket="):
+            out[int(name.split("=", 1)[1])] = path
+    return out
+
+
+def replace_buckets(spark: SparkSession, root: str, points: DataFrame, touched: list[int], buckets: int,
+                    manifest: Manifest) -> None:
+    """Copy-on-write per doc-id bucket: write new folders for the touched buckets only, then switch.
+
+    ``points`` must hold the complete new content of the touched buckets; the
+    other buckets keep their folders, so a batch costs the size of the buckets
+    it touches, not of the collection.
+    """
+    current = read_bucket_paths(spark, root)
+    path = f"{root.rstrip('/')}/versions/{__import__('uuid').uuid4().hex}"
+    bucketed = conform_points(points).withColumn("bucket", doc_bucket(F.col("doc_id"), buckets))
+    bucketed.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    # A touched bucket left with no points gets no folder; the bucket ids are bounded by ``buckets``.
+    written = spark.read.parquet(path).select("bucket").distinct().collect() if touched else []
+    new_paths = {r.bucket: f"{path}/bucket={r.bucket}" for r in written}
+    paths = {**{b: p for b, p in current.items() if b not in touched}, **new_paths}
+    _point(spark, root, [p for _, p in sorted(paths.items())], manifest)
+
+
+def doc_bucket(doc_id, buckets: int):
+    return F.pmod(F.xxhash64(doc_id), F.lit(buckets)).cast("int")
+
+
 def open_collection(spark: SparkSession, root: str, manifest: Manifest) -> DataFrame:
     """Open (or create empty) and report model, dimension, metric, points and valid points."""
     stored = manifest_of(spark, root)

@@ -4,7 +4,9 @@ Each micro-batch (``foreachBatch``) picks the newest revision per document in
 the batch, keeps only revisions newer than the one already applied, chunks
 and embeds them once (materialised), and replaces all points of those
 documents in one new collection version; the applied-revision table is
-switched after the points. Replaying a batch finds its revisions already
+switched after the points. Points are stored in doc-id hash buckets, and a
+batch rewrites only the buckets its documents fall in (copy-on-write), so its
+cost follows the batch, not the collection. Replaying a batch finds its revisions already
 applied and changes nothing, so restarts from the checkpoint neither lose nor
 duplicate points.
 """
@@ -42,8 +44,9 @@ def applied_root(root: str) -> str:
     return f"{root.rstrip('/')}/applied"
 
 
-def apply_revisions(spark: SparkSession, root: str, batch: DataFrame, manifest: Manifest, embedder) -> None:
-    """Apply one batch of guide rows to the collection under ``root``."""
+def apply_revisions(spark: SparkSession, root: str, batch: DataFrame, manifest: Manifest, embedder,
+                    buckets: int = 64) -> None:
+    """Apply one batch of guide rows to the collection under ``root`` (points bucketed by doc_id hash)."""
     coll, applied_at = collection_root(root), applied_root(root)
     applied = versioned.read_current(spark, applied_at, APPLIED_SCHEMA)
     if applied is None:
@@ -57,17 +60,21 @@ def apply_revisions(spark: SparkSession, root: str, batch: DataFrame, manifest:
         return
     chunks = chunking.chunk_documents(incoming)
     fresh = materialize(vectors.new_points(chunks, incoming, manifest, embedder), "kb-stream-points")
-    old = vectors.read_points(spark, coll)
     docs = incoming.select("doc_id")
-    kept = old.join(docs, "doc_id", "left_anti") if old is not None else None
-    points = fresh if kept is None else kept.unionByName(fresh.select(*kept.columns))
-    vectors.replace_points(spark, coll, points, manifest)
+    touched = [r.b for r in docs.select(vectors.doc_bucket(F.col("doc_id"), buckets).alias("b")).distinct().collect()]
+    # Only the buckets holding this batch's documents are read and rewritten.
+    paths = vectors.read_bucket_paths(spark, coll)
+    old_paths = [paths[b] for b in touched if b in paths]
+    kept = (spark.read.schema(vectors.POINT_SCHEMA).parquet(*old_paths).join(docs, "doc_id", "left_anti")
+            if old_paths else None)
+    points = fresh if kept is None else kept.unionByName(vectors.conform_points(fresh))
+    vectors.replace_buckets(spark, coll, points, touched, buckets, manifest)
     new_applied = applied.join(docs, "doc_id", "left_anti").unionByName(incoming.select("doc_id", "revision"))
     versioned.write_version(spark, applied_at, new_applied)
 
 
 def stream_guide_index(spark: SparkSession, landed: str, root: str, checkpoint: str, manifest: Manifest, embedder,
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None, buckets: int = 64):
     """Consume all landed guide files (``availableNow``), applying each micro-batch in turn."""
     reader = spark.readStream.schema(GUIDE_SCHEMA)
     if max_files_per_trigger:
@@ -75,7 +82,7 @@ def stream_guide_index(spark: SparkSession, landed: str, root: str, checkpoint:
     stream = reader.parquet(landed)
 
     def apply(batch_df: DataFrame, epoch_id: int) -> None:
-        apply_revisions(batch_df.sparkSession, root, batch_df, manifest, embedder)
+        apply_revisions(batch_df.sparkSession, root, batch_df, manifest, embedder, buckets)
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
