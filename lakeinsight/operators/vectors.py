@@ -9,6 +9,7 @@ re-index writes a new single-path version and then switches to it.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -108,7 +109,7 @@ def conform_points(points: DataFrame) -> DataFrame:
 
 def replace_points(spark: SparkSession, root: str, points: DataFrame, manifest: Manifest) -> None:
     """Write the points as a new version, then switch the collection to it."""
-    path = f"{root.rstrip('/')}/versions/{__import__('uuid').uuid4().hex}"
+    path = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
     conform_points(points).write.mode("errorifexists").parquet(path)
     _point(spark, root, [path], manifest)
 
@@ -117,7 +118,7 @@ def append_points(spark: SparkSession, root: str, points: DataFrame, manifest: M
     """Add a new file set to the current version; existing files are not touched."""
     pointer = versioned.read_pointer(spark, root)
     paths = _paths(pointer) if pointer else []
-    path = f"{root.rstrip('/')}/appends/{__import__('uuid').uuid4().hex}"
+    path = f"{root.rstrip('/')}/appends/{uuid.uuid4().hex}"
     conform_points(points).write.mode("errorifexists").parquet(path)
     _point(spark, root, paths + [path], manifest)
 
@@ -144,7 +145,7 @@ def replace_buckets(spark: SparkSession, root: str, points: DataFrame, touched:
     it touches, not of the collection.
     """
     current = read_bucket_paths(spark, root)
-    path = f"{root.rstrip('/')}/versions/{__import__('uuid').uuid4().hex}"
+    path = f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
     bucketed = conform_points(points).withColumn("bucket", doc_bucket(F.col("doc_id"), buckets))
     bucketed.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
     # A touched bucket left with no points gets no folder; the bucket ids are bounded by ``buckets``.
