@@ -42,7 +42,9 @@ class HashingEmbedder:
     """Offline embedder: signed feature hashing of lower-cased word and word-pair tokens, L2-normalised.
 
     Equal texts give equal vectors; texts sharing words get positive cosine
-    similarity. A text with no word characters gives the zero vector.
+    similarity. A text without word characters (only emoji or punctuation) is
+    hashed by its non-space characters instead, so only blank text gives the
+    zero vector.
     """
 
     model: str = "embed-large-v1"
@@ -59,8 +61,11 @@ class HashingEmbedder:
                 out.append(None)
                 continue
             words = _TOKEN.findall(text.lower())
+            tokens = words + [a + " " + b for a, b in zip(words, words[1:])]
+            if not tokens:
+                tokens = [c for c in text if not c.isspace()]
             vec = np.zeros(self.dimension, dtype=np.float64)
-            for token in words + [a + " " + b for a, b in zip(words, words[1:])]:
+            for token in tokens:
                 i, s = self._slot(token)
                 vec[i] += s
             norm = np.linalg.norm(vec)

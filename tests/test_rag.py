@@ -93,5 +93,5 @@ def test_http_backends_with_injected_transport():
 
 def test_hashing_embedder_is_deterministic():
     e = HashingEmbedder("m", 16)
-    a, b, z = e.embed(["Hello world", "Hello world", "!!!"])
-    assert a == b and len(a) == 16 and all(v == 0 for v in z)
+    a, b, z, blank = e.embed(["Hello world", "Hello world", "!!! 😀", "  "])
+    assert a == b and len(a) == 16 and any(v != 0 for v in z) and all(v == 0 for v in blank)
