@@ -1,0 +1,39 @@
+"""Seeded generators: same rows whatever the partitioning, values in their documented ranges."""
+
+from pyspark.sql import functions as F
+
+from lakeinsight.operators.documents import make_documents, metadata_value
+from lakeinsight.operators.transactions import enrich_transactions
+from lakeinsight.sources import generate
+from lakeinsight.sources.tables import RAW_TRANSACTION_COLUMNS
+
+
+def test_transactions_do_not_depend_on_partitioning(spark):
+    a = generate.generate_transactions(spark, 2000, seed=7, partitions=1)
+    b = generate.generate_transactions(spark, 2000, seed=7, partitions=9)
+    assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr)
+    assert a.columns == RAW_TRANSACTION_COLUMNS
+    stats = a.agg(F.min("price"), F.max("price"), F.min("quantity"), F.max("quantity"), F.max("discount"),
+                  F.countDistinct("customer_id"), F.min("customer_satisfaction"), F.max("customer_satisfaction")).first()
+    assert 29.99 <= stats[0] and stats[1] <= 2999.99 and (stats[2], stats[3]) == (1, 5) and stats[4] <= 0.3
+    assert stats[5] == 2000 and 1.0 <= stats[6] and stats[7] <= 5.0
+    tx = enrich_transactions(a)
+    assert tx.where(F.col("date").isNull()).count() == 0
+
+
+def test_customers_distributions(spark):
+    c = generate.generate_customers(spark, 5000, seed=42)
+    s = c.agg(F.min("age"), F.max("age"), F.avg("income"), F.stddev("income"), F.avg("purchases"),
+              F.min("satisfaction_score"), F.max("satisfaction_score")).first()
+    assert s[0] >= 18 and s[1] <= 79
+    assert abs(s[2] - 50000) < 1500 and abs(s[3] - 15000) < 1000
+    assert abs(s[4] - 5.0) < 0.2 and s[5] >= 1.0 and s[6] < 10.0
+
+
+def test_documents_with_metadata(spark):
+    rows = [(1, "text", "kb/a.md", "A", None, "2025-01-01", "guide")]
+    df = spark.createDataFrame(rows, "doc_id bigint, content string, source string, title string, author string, "
+                                     "created_at string, document_type string")
+    doc = make_documents(df).first()
+    assert doc.metadata == {"source": "kb/a.md", "title": "A", "created_at": "2025-01-01", "document_type": "guide"}
+    assert make_documents(df).select(metadata_value(F.col("metadata"), "author")).first()[0] == "Unknown"
