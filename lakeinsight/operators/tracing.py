@@ -117,8 +117,8 @@ p AS (SELECT project, name,
         min(duration_ms) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_ms,
         min(duration_ms) FILTER (WHERE rn >= ceil(0.95 * n)) AS p95_ms
       FROM d GROUP BY project, name)
-SELECT s.project, s.name, count(*) AS calls, count_if(status = 'ERROR') AS errors,
-  count_if(duration_ms IS NULL) AS unfinished, CAST(sum(tokens_in) AS BIGINT) AS tokens_in,
+SELECT s.project, s.name, count(*) AS calls, CAST(count_if(status = 'ERROR') AS BIGINT) AS errors,
+  CAST(count_if(duration_ms IS NULL) AS BIGINT) AS unfinished, CAST(sum(tokens_in) AS BIGINT) AS tokens_in,
   CAST(sum(tokens_out) AS BIGINT) AS tokens_out, avg(duration_ms) AS avg_ms, any_value(p.p50_ms) AS p50_ms,
   any_value(p.p95_ms) AS p95_ms
 FROM s LEFT JOIN p ON s.project = p.project AND s.name = p.name

@@ -41,7 +41,7 @@ SELECT *,
 FROM (
   SELECT *,
     price * quantity * (1 - discount) AS total_amount,
-    CASE WHEN is_premium THEN 0.4 ELSE 0.25 END AS profit_margin,
+    CASE WHEN is_premium THEN CAST(0.4 AS DOUBLE) ELSE CAST(0.25 AS DOUBLE) END AS profit_margin,
     CASE WHEN regexp_matches(timestamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]|$)')
          THEN CAST(try_strptime(substr(timestamp, 1, 10), '%Y-%m-%d') AS DATE) END AS date
   FROM (SELECT DISTINCT transaction_id, customer_id, product, category, price, quantity, discount,

@@ -254,16 +254,16 @@ WITH f AS (
     payload.text IS NULL AS null_text
   FROM chunk_vectors c)
 SELECT 'wrong_dimension' AS rule, CAST(count_if(wrong_dimension) AS BIGINT) AS points FROM f
-UNION ALL SELECT 'wrong_model', count_if(wrong_model) FROM f
-UNION ALL SELECT 'zero_vector', count_if(zero_vector) FROM f
-UNION ALL SELECT 'superseded', count_if(superseded) FROM f
-UNION ALL SELECT 'orphan_document', count_if(orphan_document) FROM f
-UNION ALL SELECT 'null_text', count_if(null_text) FROM f
+UNION ALL SELECT 'wrong_model', CAST(count_if(wrong_model) AS BIGINT) FROM f
+UNION ALL SELECT 'zero_vector', CAST(count_if(zero_vector) AS BIGINT) FROM f
+UNION ALL SELECT 'superseded', CAST(count_if(superseded) AS BIGINT) FROM f
+UNION ALL SELECT 'orphan_document', CAST(count_if(orphan_document) AS BIGINT) FROM f
+UNION ALL SELECT 'null_text', CAST(count_if(null_text) AS BIGINT) FROM f
 """
 
 OPEN_COLLECTION_SQL = """
 SELECT 'embed-large-v1' AS model, 128 AS dimension, 'cosine' AS metric, count(*) AS points,
-  count_if(len(vector) = 128 AND model = 'embed-large-v1' AND list_bool_or(list_transform(vector, lambda x: x <> 0))) AS valid_points
+  CAST(count_if(len(vector) = 128 AND model = 'embed-large-v1' AND list_bool_or(list_transform(vector, lambda x: x <> 0))) AS BIGINT) AS valid_points
 FROM chunk_vectors
 """
 
