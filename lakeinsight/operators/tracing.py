@@ -126,6 +126,56 @@ GROUP BY s.project, s.name
 """
 
 
+def model_latency(spans: DataFrame) -> DataFrame:
+    """Latency and token throughput per (project, model, step) of the spans that name a model.
+
+    Compares model backends: calls, errors, unfinished spans, mean and exact
+    p50/p95 latency of finished spans, token totals, and output tokens per
+    second over the finished spans that report output tokens.
+    """
+    keys = ["project", "model", "name"]
+    spans = reuse(spans.where(F.col("model").isNotNull())
+                  .select(*keys, "status", "duration_ms", "tokens_in", "tokens_out"))
+    timed = F.col("duration_ms").isNotNull() & F.col("tokens_out").isNotNull()
+    base = spans.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(F.col("status") == "ERROR").alias("errors"),
+        F.count_if(F.col("duration_ms").isNull()).alias("unfinished"),
+        F.avg("duration_ms").alias("avg_ms"),
+        F.sum("tokens_in").alias("tokens_in"),
+        F.sum("tokens_out").alias("tokens_out"),
+        F.sum(F.when(timed, F.col("tokens_out"))).alias("_timed_tokens"),
+        F.sum(F.when(timed, F.col("duration_ms"))).alias("_timed_ms"))
+    rate = F.when(F.col("_timed_ms") > 0, F.col("_timed_tokens") * 1000.0 / F.col("_timed_ms"))
+    pct = nearest_rank_percentiles(spans, keys, "duration_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
+    return _join_null_safe(base, pct, keys, "left").select(
+        *keys, "calls", "errors", "unfinished", "avg_ms", "p50_ms", "p95_ms", "tokens_in", "tokens_out",
+        rate.alias("output_tokens_per_sec"))
+
+
+MODEL_LATENCY_SQL = f"""
+WITH s AS (SELECT * FROM ({TRACE_SPANS_SQL}) WHERE model IS NOT NULL),
+d AS (SELECT project, model, name, duration_ms,
+        row_number() OVER (PARTITION BY project, model, name ORDER BY duration_ms) AS rn,
+        count(*) OVER (PARTITION BY project, model, name) AS n
+      FROM s WHERE duration_ms IS NOT NULL),
+p AS (SELECT project, model, name,
+        min(duration_ms) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_ms,
+        min(duration_ms) FILTER (WHERE rn >= ceil(0.95 * n)) AS p95_ms
+      FROM d GROUP BY project, model, name),
+g AS (SELECT project, model, name, count(*) AS calls, CAST(count_if(status = 'ERROR') AS BIGINT) AS errors,
+        CAST(count_if(duration_ms IS NULL) AS BIGINT) AS unfinished, avg(duration_ms) AS avg_ms,
+        CAST(sum(tokens_in) AS BIGINT) AS tokens_in, CAST(sum(tokens_out) AS BIGINT) AS tokens_out,
+        CAST(sum(tokens_out) FILTER (WHERE duration_ms IS NOT NULL AND tokens_out IS NOT NULL) AS DOUBLE) AS tt,
+        sum(duration_ms) FILTER (WHERE duration_ms IS NOT NULL AND tokens_out IS NOT NULL) AS tm
+      FROM s GROUP BY project, model, name)
+SELECT g.project, g.model, g.name, calls, errors, unfinished, avg_ms, p.p50_ms, p.p95_ms, tokens_in, tokens_out,
+  CASE WHEN tm > 0 THEN tt * 1000.0 / tm END AS output_tokens_per_sec
+FROM g LEFT JOIN p ON g.project IS NOT DISTINCT FROM p.project AND g.model = p.model
+  AND g.name IS NOT DISTINCT FROM p.name
+"""
+
+
 def trace_tree(spans: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Root span and depth of every span by pointer jumping; broken or looping chains are orphans.
 

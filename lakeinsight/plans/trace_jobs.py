@@ -20,5 +20,9 @@ def run_trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.trace_summary(_spans(spark, data_dir))
 
 
+def run_model_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracing.model_latency(_spans(spark, data_dir))
+
+
 def run_trace_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.trace_tree(_spans(spark, data_dir))

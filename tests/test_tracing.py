@@ -61,3 +61,32 @@ def test_percentiles_are_nearest_rank(spark):
     assert (got.p50_ms, got.p95_ms, got.calls) == (5.0, 10.0, 10)
     skewed = tracing.nearest_rank_percentiles(df, ["project", "name"], "duration_ms", {"p": 0.3}, buckets=3).first()
     assert skewed.p == 3.0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_model_latency_oracle(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    spans = tracing.normalize_spans(read_table(spark, data_dir, "spans"))
+    assert_same(tracing.model_latency(spans), tracing.MODEL_LATENCY_SQL, data_dir)
+
+
+def test_model_latency_counts_throughput_over_finished_spans(spark):
+    model = '{"model": "m1", "tokens_in": 5, "tokens_out": %d}'
+    rows = [
+        _span("a", None, attrs=model % 10, end=500, name="generate"),
+        _span("b", None, attrs=model % 30, end=1500, name="generate"),
+        # Unfinished: counted as a call, left out of latency and throughput.
+        _span("c", None, attrs=model % 99, end=None, name="generate"),
+        _span("d", None, attrs='{"model": "m2"}', end=40, name="embed_query"),
+        _span("e", None, attrs="{}", end=10, name="retrieve"),
+        _span("f", None, attrs="not json", end=10, name="generate"),
+    ]
+    df = tracing.normalize_spans(spark.createDataFrame(rows, SPANS))
+    out = {(r.model, r.name): r for r in tracing.model_latency(df).collect()}
+    assert set(out) == {("m1", "generate"), ("m2", "embed_query")}
+    m1 = out[("m1", "generate")]
+    assert (m1.calls, m1.unfinished, m1.tokens_in, m1.tokens_out) == (3, 1, 15, 139)
+    assert (m1.p50_ms, m1.p95_ms, m1.avg_ms) == (500.0, 1500.0, 1000.0)
+    assert m1.output_tokens_per_sec == pytest.approx(40 * 1000.0 / 2000.0)
+    m2 = out[("m2", "embed_query")]
+    assert (m2.calls, m2.tokens_out, m2.output_tokens_per_sec, m2.p50_ms) == (1, None, None, 40.0)
