@@ -12,7 +12,7 @@ import json
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -268,6 +268,60 @@ FROM chunk_vectors
 """
 
 
+COMPACTION_SCHEMA = ("file_sets_before int, points_before bigint, points_after bigint, superseded_removed bigint, "
+                     "invalid_removed bigint, file_sets_after int")
+
+
+def compact_collection(spark: SparkSession, root: str, manifest: Manifest) -> DataFrame:
+    """Rewrite a collection as one version holding only its current valid points.
+
+    Appends and upserts leave superseded writes and many file sets behind, and
+    every search pays for them. Compaction keeps the winning write of each chunk
+    when it is valid (an invalid winner already hides its chunk, so dropping it
+    changes no search result), writes it as a new version and switches the
+    pointer; the old files stay for readers still using them. The counts come
+    from ``DataFrame.observe`` on the rewrite itself, so the points are read
+    and shuffled once. Returns one row: file sets and points before, points
+    after, superseded and invalid points removed, file sets after.
+    """
+    stored = manifest_of(spark, root)
+    if stored is None:
+        raise ValueError(f"no collection at {root}")
+    if stored.model != manifest.model or stored.dimension != manifest.dimension:
+        raise CollectionMismatch(
+            f"collection holds {stored.model}/{stored.dimension}, asked for {manifest.model}/{manifest.dimension}")
+    sets_before = len(_paths(versioned.read_pointer(spark, root)))
+    points = read_points(spark, root)
+    row = F.struct(*[F.col(c) for c in points.columns])
+    order = F.struct(F.col("indexed_at"), F.col("point_id"))
+    winners = (points.groupBy("doc_id", "chunk_index")
+               .agg(F.max_by(row, order).alias("w"), F.count(F.lit(1)).alias("_writes"))
+               .select("w.*", "_writes"))
+    seen = Observation("compaction")
+    winners = winners.observe(seen, F.coalesce(F.sum("_writes"), F.lit(0)).alias("points_before"),
+                              F.count(F.lit(1)).alias("chunks"), F.count_if(valid_flag(stored)).alias("points_after"))
+    replace_points(spark, root, winners.where(valid_flag(stored)).drop("_writes"), stored)
+    m = seen.get
+    before, chunks, after = int(m["points_before"]), int(m["chunks"]), int(m["points_after"])
+    return spark.createDataFrame([(sets_before, before, after, before - chunks, chunks - after, 1)],
+                                 COMPACTION_SCHEMA)
+
+
+COMPACT_COLLECTION_SQL = """
+WITH chunks AS (
+  SELECT count(*) AS writes, bool_or(rn = 1 AND len(vector) = 128 AND model = 'embed-large-v1'
+                                     AND list_bool_or(list_transform(vector, lambda x: x <> 0))) AS valid
+  FROM (SELECT *, row_number() OVER (PARTITION BY doc_id, chunk_index ORDER BY indexed_at DESC, point_id DESC) AS rn
+        FROM chunk_vectors)
+  GROUP BY doc_id, chunk_index)
+SELECT 1 AS file_sets_before, CAST(coalesce(sum(writes), 0) AS BIGINT) AS points_before,
+  CAST(count_if(coalesce(valid, false)) AS BIGINT) AS points_after,
+  CAST(coalesce(sum(writes), 0) - count(*) AS BIGINT) AS superseded_removed,
+  CAST(count(*) - count_if(coalesce(valid, false)) AS BIGINT) AS invalid_removed, 1 AS file_sets_after
+FROM chunks
+"""
+
+
 def similarity_topk(points: DataFrame, manifest: Manifest, k: int = 4, approximate: bool = False) -> DataFrame:
     """k nearest other current valid points of every current valid point."""
     valid = current_valid_points(points, manifest).select("point_id", "vector")

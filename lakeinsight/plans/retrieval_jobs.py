@@ -80,6 +80,10 @@ def run_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.index_upsert(spark, run_folder(spark, "collection"), writes, MANIFEST)
 
 
+def run_collection_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vectors.compact_collection(spark, attached_collection(spark, data_dir), MANIFEST)
+
+
 def run_vector_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.vector_quality_check(read_table(spark, data_dir, "chunk_vectors"),
                                         read_table(spark, data_dir, "guides"), MANIFEST,

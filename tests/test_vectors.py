@@ -96,3 +96,34 @@ def test_vector_oracles(spark, sf001):
     m = Manifest()
     assert_same(vectors.similarity_topk(pts, m), vectors.SIMILARITY_TOPK_SQL, sf001)
     assert_same(vectors.stuff_context(vectors.similarity_topk(pts, m), pts), vectors.STUFF_CONTEXT_SQL, sf001)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compaction_oracle(spark, data_root, tmp_dir, folder):
+    import os
+
+    from lakeinsight.sources.tables import table_path
+    from tests.oracle import assert_same
+    data_dir = os.path.join(data_root, folder)
+    vectors.attach(spark, tmp_dir, table_path(data_dir, "chunk_vectors"), Manifest())
+    assert_same(vectors.compact_collection(spark, tmp_dir, Manifest()), vectors.COMPACT_COLLECTION_SQL, data_dir)
+
+
+def test_compaction_keeps_exactly_the_current_valid_points(spark, tmp_dir):
+    base = _points(spark, [(1, 1, 0, [1.0, 0.0, 0.0, 0.0], "m1", 0), (2, 1, 1, [0.0, 1.0, 0.0, 0.0], "m1", 0),
+                           (3, 2, 0, [0.0, 0.0, 1.0, 0.0], "m1", 0)])
+    vectors.replace_points(spark, tmp_dir, base, M)
+    # Later writes: chunk (1, 0) re-indexed, chunk (2, 0) replaced by a zero vector, a new chunk (3, 0).
+    vectors.append_points(spark, tmp_dir, _points(spark, [(4, 1, 0, [0.5, 0.5, 0.0, 0.0], "m1", 5),
+                                                          (5, 2, 0, [0.0, 0.0, 0.0, 0.0], "m1", 5)]), M)
+    vectors.append_points(spark, tmp_dir, _points(spark, [(6, 3, 0, [0.0, 0.0, 0.0, 1.0], "m1", 6)]), M)
+    before = {r.point_id for r in vectors.current_valid_points(vectors.read_points(spark, tmp_dir), M).collect()}
+    report = vectors.compact_collection(spark, tmp_dir, M).first()
+    assert tuple(report) == (3, 6, 3, 2, 1, 1)
+    after = vectors.read_points(spark, tmp_dir)
+    assert {r.point_id for r in after.collect()} == before == {2, 4, 6}
+    assert vectors.open_collection(spark, tmp_dir, M).first().valid_points == 3
+    again = vectors.compact_collection(spark, tmp_dir, M).first()
+    assert tuple(again) == (1, 3, 3, 0, 0, 1)
+    with pytest.raises(CollectionMismatch):
+        vectors.compact_collection(spark, tmp_dir, Manifest("m2", 4))
