@@ -110,6 +110,10 @@ def run_assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.assemble_features(tx, features.string_index(tx))
 
 
+def run_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.label_drift(load_tx(spark, data_dir))
+
+
 def run_ml_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.ml_feature_export(load_tx(spark, data_dir), f"{run_folder(spark, 'features')}/table")
 
