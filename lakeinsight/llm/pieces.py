@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding with byte-pair models, in numpy batches.
 
 Text is divided into words that no piece crosses. Words of equal length are encoded together by a Viterbi pass:
-for each position, the hashes of all substrings that end there are looked up among the sorted hashes of the
-model's pieces, and the pass keeps a backpointer to the piece that ends there on the best path.
+for each position, the hashes of all substrings that end there are looked up among those of the model's
+pieces, and the pass keeps a backpointer to the piece that ends there on the best path.
 
 What makes a path right under a byte-pair model is that every two neighbouring pieces stay apart when they are
 merged by themselves. Such a path exists for each prefix of a word and is the only one, so the pass has one
@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeinsight.llm.text_arrays import code_points, flat_chunks, span_hashes
+from lakeinsight.llm.hash_table import HashTable
+from lakeinsight.llm.text_arrays import code_points, flat_chunks, mix, span_hashes
 from lakeinsight.session import ship_package
 
 SPACE = "▁"
@@ -91,17 +92,17 @@ def merge(text: str, scores: dict[str, float], without: str = "") -> list[str]:
 class Encoder:
     """Encodes and decodes texts; keeps the words and pairs of pieces that it has met, up to ``words`` words."""
 
-    def __init__(self, model: PieceModel, words: int = 300_000, longest: int = 64):
+    def __init__(self, model: PieceModel, words: int = 600_000, longest: int = 64):
         self.model, self.words, self.longest = model, words, longest
         names = list(model.ids)
         lengths = np.array([len(n) for n in names])
         ends = np.cumsum(lengths)
         keys = span_hashes(code_points("".join(names)), ends - lengths, ends)
-        order = np.argsort(keys)
-        self.names, self.keys = [names[i] for i in order], keys[order]
-        self.ids = np.array([model.ids[n] for n in self.names])
+        self.names, self.ids = names, np.array(list(model.ids.values()))
+        self.table = HashTable(len(names))
+        self.table.put(keys, np.arange(len(names)))
         self.widest = int(lengths.max())
-        self.pairs, self.joins = np.array([-1]), np.array([False])
+        self.pairs = HashTable(1 << 20)
         self.bytes = np.frombuffer(b"".join(model.surface), dtype=np.uint8)
         self.byte_size = np.array([len(s) for s in model.surface])
         self.byte_start = np.cumsum(self.byte_size) - self.byte_size
@@ -176,10 +177,10 @@ class Encoder:
         back = np.zeros((len(words), size + 1), np.int64)
         for end in range(1, size + 1):
             open_ = np.arange(len(words))
-            for start in range(max(0, end - self.widest), end):
+            for start in range(end - 1, max(0, end - self.widest) - 1, -1):
                 keys = span_hashes(codes, row[open_] + start, row[open_] + end)
-                at = np.minimum(np.searchsorted(self.keys, keys), unknown - 1)
-                fits = np.flatnonzero(self.keys[at] == keys)
+                at = self.table.get(keys)
+                fits = np.flatnonzero(at >= 0)
                 fits = fits[self._apart(piece[open_[fits], start], at[fits])] if start else fits
                 piece[open_[fits], end], back[open_[fits], end] = at[fits], start
                 open_ = np.delete(open_, fits)
@@ -209,15 +210,17 @@ class Encoder:
     def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the pieces stay two pieces when they are merged by themselves."""
         count = len(self.names)
-        pairs = left * (count + 1) + right
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        new = np.unique(pairs[(self.pairs[at] != pairs) & (left < count)])
-        if len(new):
-            apart = [self._stay(self.names[p // (count + 1)], self.names[p % (count + 1)]) for p in new.tolist()]
-            order = np.argsort(pairs_ := np.concatenate((self.pairs, new)), kind="stable")
-            self.pairs, self.joins = pairs_[order], np.concatenate((self.joins, apart))[order]
-            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return self.joins[at] & (self.pairs[at] == pairs) | (left == count)
+        pairs = left * count + right
+        apart = self.pairs.get(keys := mix(pairs))
+        apart[left == count] = 1  # nothing merges with a character without a piece
+        if len(new := np.unique(pairs[apart < 0])):
+            if self.pairs.used + len(new) > 1 << 20:
+                self.pairs = HashTable(1 << 20)
+            known = self.pairs.get(mix(new)) >= 0
+            new = new[~known]
+            self.pairs.put(mix(new), np.array([self._stay(self.names[p // count], self.names[p % count]) for p in new.tolist()], dtype=np.int32))
+            return self._apart(left, right)
+        return apart == 1
 
     def _stay(self, left: str, right: str) -> bool:
         """Whether no merge joins an end of ``left`` to a beginning of ``right`` before they are complete."""
