@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeinsight.llm.stored import python_ready
 from lakeinsight.llm.text_arrays import code_points, lower_letters
-from lakeinsight.session import ship_package
 
 UNKNOWN = "und"
 
@@ -68,7 +68,7 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
 
     The n-gram counts that reach the driver are bounded by buckets times languages.
     """
-    ship_package(labelled.sparkSession)
+    python_ready(labelled.sparkSession)
     labelled = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     total = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().orderBy(lang_col).collect()}
     names = list(total)
@@ -101,7 +101,7 @@ def language_of(docs: DataFrame, model: LanguageModel, text_col: str = "text", e
     ``evidence`` of them if it has more: neighbouring n-grams are not independent, and a long text in two
     languages should not look certain. Null texts and texts without letters are ``und`` with score 0.
     """
-    ship_package(docs.sparkSession)
+    python_ready(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from lakeinsight.llm.bagminhash import shingles, signatures
 from lakeinsight.llm.components import connected_components
-from lakeinsight.llm.stored import stored
+from lakeinsight.llm.stored import python_ready, stored
 from lakeinsight.llm.text_arrays import flat_chunks, mix
-from lakeinsight.session import ship_package
 
 
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
@@ -34,7 +33,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs more often. Null texts count as empty. Texts without words equal only texts that are the same.
     Rows that share an id count as one document. Rows with a null id are classes of their own and stay.
     """
-    ship_package(docs.sparkSession)
+    python_ready(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     marked = stored(docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("sha"),
                                 _band_keys(width, bands, rows)(text).alias("keys")), "bands")

@@ -18,9 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeinsight.llm.stored import stored
+from lakeinsight.llm.stored import python_ready, stored
 from lakeinsight.llm.url_rules import url_host
-from lakeinsight.session import ship_package
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -192,7 +191,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     Null pages are empty. A position counts as template only where at least two different pages of a host show the
     same text there; a host with a single page has no template, and all its text outside of menus and the like stays.
     """
-    ship_package(pages.sparkSession)
+    python_ready(pages.sparkSession)
     kind = pages.schema[id_col].dataType.simpleString()
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), url_host(F.col(url_col)).alias("host"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))

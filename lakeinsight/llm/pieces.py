@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeinsight.llm.hash_table import HashTable
+from lakeinsight.llm.stored import python_ready
 from lakeinsight.llm.text_arrays import code_points, flat_chunks, mix, span_hashes
-from lakeinsight.session import ship_package
 
 SPACE = "▁"
 _MARK = "\x1f"
@@ -259,7 +259,7 @@ def token_ids(docs: DataFrame, model_path: str, text_col: str = "text") -> Colum
     ``restored`` is false for the few texts that the encoding itself changes: those that hold U+2581, which
     stands for a space. The model is read on the driver and broadcast (a few MB for any vocabulary).
     """
-    ship_package(docs.sparkSession)
+    python_ready(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_path))
 
     @F.pandas_udf("ids array<int>, restored boolean")

@@ -1,10 +1,12 @@
-"""Intermediate tables kept as Parquet in the shared folder, so that lost executors cost a re-read and not a rerun."""
+"""What the operators share: tables stored in the shared folder, so that a lost executor costs a re-read, and Python set-up."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lakeinsight.session import run_folder
+from lakeinsight.session import run_folder, ship_package
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -12,3 +14,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def python_ready(spark: SparkSession, batch_bytes: int = 8 << 20) -> None:
+    """Make the package importable in Python workers, and let them get texts in batches of bounded size.
+
+    Spark bounds batches by their rows alone unless told otherwise; 10,000 long texts may not fit a worker.
+    A bound that the session has already stays.
+    """
+    ship_package(spark)
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(batch_bytes)))

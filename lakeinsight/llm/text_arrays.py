@@ -62,11 +62,17 @@ def white_space() -> np.ndarray:
     return np.fromiter((chr(c).isspace() for c in range(sys.maxunicode + 1)), dtype=bool, count=sys.maxunicode + 1)
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, BASE, dtype=np.uint64), np.full(size, _INVERSE, dtype=np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+_POWERS = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of ``BASE`` and of its inverse, ``size`` or more of each."""
+    if len(_POWERS[0]) < size:
+        for i, x in enumerate((BASE, _INVERSE)):
+            powers = np.full(1 << (size - 1).bit_length(), x, dtype=np.uint64)
+            powers[0] = 1
+            _POWERS[i] = np.cumprod(powers, out=powers)
+    return _POWERS
 
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -75,7 +81,7 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     Each code point gets a scrambled value; a span's hash is the polynomial of its values, taken from
     running sums, so the cost does not depend on the spans' lengths or overlaps.
     """
-    up, down = _powers(1 << max(10, int(len(codes)).bit_length()))
+    up, down = _powers(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(mix(codes + np.uint64(1)) * up[:len(codes)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))

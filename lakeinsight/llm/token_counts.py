@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeinsight.llm.hash_table import HashTable
+from lakeinsight.llm.stored import python_ready
 from lakeinsight.llm.text_arrays import code_points, span_hashes
-from lakeinsight.session import ship_package
 
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
 #: Characters with the Unicode property White_Space.
@@ -105,7 +105,7 @@ def token_counter(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
     """
     from tokenizers import Tokenizer
 
-    ship_package(docs.sparkSession)
+    python_ready(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as f:
         spec = f.read()
     tokenizer = Tokenizer.from_str(spec)

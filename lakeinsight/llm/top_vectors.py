@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeinsight.llm.stored import stored
-from lakeinsight.session import ship_package
+from lakeinsight.llm.stored import python_ready, stored
 
 
 def max_score(query: np.ndarray, postings: np.ndarray, low: np.ndarray, high: np.ndarray, floor: int, check: int = 8) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +65,7 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows:
     no candidates; neither are rows with the query's id. Queries meet vectors block by block, so the work grows with
     queries times vectors, but no task holds more than about ``shard_rows`` and ``query_rows`` of them.
     """
-    ship_package(vectors.sparkSession)
+    python_ready(vectors.sparkSession)
     shards, blocks = (max(1, -(-t.count() // n)) for t, n in ((vectors, shard_rows), (queries, query_rows)))
     part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeinsight.llm.stored import stored
-from lakeinsight.session import ship_package
+from lakeinsight.llm.stored import python_ready, stored
 
 
 def url_host(url: Column) -> Column:
@@ -39,7 +38,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     starts with the rule's. Of several, the one with the longest host wins, then the longest path, then the
     verdict that sorts last (``block`` over ``allow``). URLs that none fits get a null rule and ``default``.
     """
-    ship_package(pages.sparkSession)
+    python_ready(pages.sparkSession)
     none = F.lit(None).cast("string")
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     urls = pages.select(host_key(host).alias("key"), F.lit(2).alias("kind"), F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), none.alias("verdict"))

@@ -19,8 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeinsight.llm.stored import stored
-from lakeinsight.session import run_folder, ship_package
+from lakeinsight.llm.stored import python_ready, stored
+from lakeinsight.session import run_folder
 
 DICTIONARY_FRAME, ZSTD_FRAME = 0x184D2A5D, 0xFD2FB528
 #: The profile of a revisit record whose payload equals an earlier one.
@@ -114,7 +114,7 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     from pyarrow.fs import FileSystem
 
     spark = pages.sparkSession
-    ship_package(spark)
+    python_ready(spark)
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"), html.alias("html"), F.sha1(html).alias("sha"))
     again = stored(rows.where(F.octet_length("html") >= least).groupBy("sha").agg(F.min("id").alias("first"), F.count("*").alias("n"))
@@ -141,7 +141,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     """The records of archives (column ``path``): ids, type, payload and its full length and digest. Unsound records fail."""
     from pyarrow.fs import FileSystem
 
-    ship_package(files.sparkSession)
+    python_ready(files.sparkSession)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["record_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
