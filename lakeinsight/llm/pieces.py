@@ -92,7 +92,7 @@ def merge(text: str, scores: dict[str, float], without: str = "") -> list[str]:
 class Encoder:
     """Encodes and decodes texts; keeps the words and pairs of pieces that it has met, up to ``words`` words."""
 
-    def __init__(self, model: PieceModel, words: int = 600_000, longest: int = 64):
+    def __init__(self, model: PieceModel, words: int = 250_000, longest: int = 64):
         self.model, self.words, self.longest = model, words, longest
         names = list(model.ids)
         lengths = np.array([len(n) for n in names])
@@ -151,7 +151,7 @@ class Encoder:
         first = 0
         while first < len(words):
             size, last = len(words[first]), first + 1
-            while last < len(words) and len(words[last]) == size and last - first < 1 << 16:
+            while last < len(words) and len(words[last]) == size and last - first < 1 << 14:
                 last += 1
             if size > self.longest:
                 found += [self._as_ids(merge(w.replace(" ", SPACE), self.model.scores)) for w in words[first:last]]
@@ -268,7 +268,7 @@ def token_ids(docs: DataFrame, model_path: str, text_col: str = "text") -> Colum
         _ENCODERS[model_path] = encoder
         for texts in batches:
             texts, ids, same = texts.fillna("").tolist(), [], []
-            for a, b in flat_chunks(texts, 1 << 23):
+            for a, b in flat_chunks(texts, 1 << 22):
                 some = encoder.encode(texts[a:b])
                 same += [encoder.decode(i) == t for i, t in zip(some, texts[a:b], strict=True)]
                 ids += some
