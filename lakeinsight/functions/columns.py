@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A date prefix: YYYY-MM-DD, then the end of the string, a 'T' or a space.
-ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]|$)"
+ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]|\z)"
 
 # Unicode White_Space characters, written out so the same class works in every
 # regular-expression dialect: tab to carriage return, space, next line, no-break
@@ -19,9 +19,6 @@ WHITESPACE_CLASS = (
 WORD_RUN = f"[^{WHITESPACE_CLASS}]+"
 LINE_BREAK = "\\r\\n|\\n|\\r"
 
-MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
-               "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-
 
 def event_date(ts: Column) -> Column:
     """Date of an ISO-8601 event-time string, or null when it is not a real date.
@@ -44,7 +41,7 @@ def word_count(text: Column) -> Column:
 def line_count(text: Column) -> Column:
     """Lines ended by CRLF, LF or CR; a final break adds no line, empty text has none."""
     breaks = F.regexp_count(text, F.lit(LINE_BREAK))
-    ends_with_break = text.rlike("(\\r\\n|\\n|\\r)$")
+    ends_with_break = text.rlike("(\\r\\n|\\n|\\r)\\z")
     return F.when(text.isNull(), None).otherwise(
         (breaks + F.when((F.length(text) > 0) & ~ends_with_break, 1).otherwise(0)).cast("bigint"))
 
@@ -54,10 +51,6 @@ def preview(text: Column, n: int) -> Column:
     return F.concat(F.substring(text, 1, n), F.lit("..."))
 
 
-def month_name(month: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month)
-
-
 def safe_divide(numerator: Column, denominator: Column) -> Column:
     """Null when the denominator is 0 or null."""
     return F.try_divide(numerator, F.when(denominator != 0, denominator))

@@ -149,12 +149,20 @@ def replace_buckets(spark: SparkSession, root: str, points: DataFrame, touched:
     bucketed = conform_points(points).withColumn("bucket", doc_bucket(F.col("doc_id"), buckets))
     bucketed.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
     # A touched bucket left with no points gets no folder; the bucket ids are bounded by ``buckets``.
-    written = spark.read.parquet(path).select("bucket").distinct().collect() if touched else []
+    with_bucket = T.StructType([*POINT_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+    written = spark.read.schema(with_bucket).parquet(path).select("bucket").distinct().collect() if touched else []
     new_paths = {r.bucket: f"{path}/bucket={r.bucket}" for r in written}
     paths = {**{b: p for b, p in current.items() if b not in touched}, **new_paths}
     _point(spark, root, [p for _, p in sorted(paths.items())], manifest)
 
 
+def ensure_bucketed(spark: SparkSession, root: str, buckets: int, manifest: Manifest) -> None:
+    """Write the whole collection in buckets if any of its files are not, as after a compaction or an append."""
+    pointer = versioned.read_pointer(spark, root)
+    if pointer and len(read_bucket_paths(spark, root)) < len(_paths(pointer)):
+        replace_buckets(spark, root, read_points(spark, root), list(range(buckets)), buckets, manifest)
+
+
 def doc_bucket(doc_id, buckets: int):
     return F.pmod(F.xxhash64(doc_id), F.lit(buckets)).cast("int")
 

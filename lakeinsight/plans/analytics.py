@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from lakeinsight.operators import features, profile, reports, sql_reports, windows
 from lakeinsight.operators.transactions import enrich_transactions
-from lakeinsight.plans.stages import Stage, run_stages
+from lakeinsight.plans.stages import Stage, compute, run_stages
 from lakeinsight.sources import catalog, lake
 
 
@@ -30,7 +30,7 @@ def transactions_lake_load(spark: SparkSession, raw: DataFrame, root: str) -> Da
     back = {
         "parquet": spark.read.parquet(paths["parquet"]),
         "partitioned": spark.read.parquet(paths["partitioned"]),
-        "json": spark.read.json(paths["json"]),
+        "json": lake.read_json_inferred(spark, paths["json"]),
     }
     out = None
     for name, df in back.items():
@@ -59,6 +59,9 @@ def analytics_report_export(spark: SparkSession, parquet_path: str, export_root:
         if name in EXPORTED:
             lake.write_csv(report, f"{export_root.rstrip('/')}/{name}")
             report = lake.read_csv_text(spark, f"{export_root.rstrip('/')}/{name}")
+        else:  # stored, so that all its measures are computed and not only its rows counted
+            report.write.mode("errorifexists").parquet(f"{export_root.rstrip('/')}/{name}")
+            report = spark.read.schema(report.schema).parquet(f"{export_root.rstrip('/')}/{name}")
         rows.append(report.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(name in EXPORTED).alias("exported")))
     out = rows[0]
@@ -73,6 +76,8 @@ def external_table_reports(spark: SparkSession, parquet_path: str, table: str =
     catalog.register_external_table(spark, table, parquet_path)
     results = {name: sql_reports.run_report(spark, text, table)
                for name, text in sql_reports.SQL_REPORTS.items()}
+    for report in results.values():
+        compute(report)
     total = sql_reports.run_report(spark, sql_reports.TOTAL_RECORDS, table)
     return total, results
 
@@ -88,8 +93,8 @@ def table_lifecycle(spark: SparkSession, parquet_path: str, table: str = "transa
                     renamed: str = "transactions_v1") -> DataFrame:
     """Rename, count, drop twice, then count the files directly: external files survive."""
     catalog.drop_table(spark, renamed)
-    if not catalog.table_exists(spark, table):
-        catalog.register_external_table(spark, table, parquet_path)
+    catalog.drop_table(spark, table)  # it may be declared over other files
+    catalog.register_external_table(spark, table, parquet_path)
     catalog.rename_table(spark, table, renamed)
     renamed_rows = spark.table(renamed).count()
     catalog.drop_table(spark, renamed)
@@ -105,10 +110,7 @@ def analytics_suite_run(spark: SparkSession, raw: DataFrame, profiles: DataFrame
     paths = layout_paths(f"{root}/lake")
 
     def external(_):
-        total, results = external_table_reports(spark, paths["parquet"])
-        for r in results.values():
-            r.count()
-        return total
+        return external_table_reports(spark, paths["parquet"])[0]
 
     stages = [
         Stage("describe_stats", lambda _: profile.describe_stats(profiles)),

@@ -63,6 +63,7 @@ def apply_revisions(spark: SparkSession, root: str, batch: DataFrame, manifest:
     docs = incoming.select("doc_id")
     touched = [r.b for r in docs.select(vectors.doc_bucket(F.col("doc_id"), buckets).alias("b")).distinct().collect()]
     # Only the buckets holding this batch's documents are read and rewritten.
+    vectors.ensure_bucketed(spark, coll, buckets, manifest)
     paths = vectors.read_bucket_paths(spark, coll)
     old_paths = [paths[b] for b in touched if b in paths]
     kept = (spark.read.schema(vectors.POINT_SCHEMA).parquet(*old_paths).join(docs, "doc_id", "left_anti")

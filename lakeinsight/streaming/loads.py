@@ -1,18 +1,16 @@
 """Streaming loads of landed transactions and exported trace spans.
 
 Both read files as they land (a folder or glob; with ``max_files_per_trigger``
-bounding each micro-batch), drop re-delivered copies with watermarked
-streaming deduplication, and append to a Parquet file sink. The sink's commit
+bounding each micro-batch), drop re-delivered copies with streaming deduplication, and append to a Parquet file sink. The sink's commit
 log and the checkpoint give exactly-once output across restarts: a stopped job
-resumes from its last committed batch. Copies of a row share its event-time
-column (landing or arrival time), so deduplication state is kept only for the
-watermark delay instead of forever.
+resumes from its last committed batch. Files may land in any order and any time
+late, so no watermark lets rows go: the state holds a key for every row loaded.
+Keep it on disk with Spark's RocksDB state store where it outgrows memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeinsight.operators.tracing import SPAN_COLUMNS, normalize_spans
@@ -43,18 +41,13 @@ def _run(query_writer, trigger_once: bool = True):
 
 
 def stream_transactions(spark: SparkSession, landed: str, target: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, late_delay: str = "1 day"):
+                        max_files_per_trigger: int | None = None):
     """Run the load until all landed files are consumed (``availableNow``); return the query."""
     reader = spark.readStream.schema(RAW_TRANSACTION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(landed).select(*RAW_TRANSACTION_COLUMNS)
-    # ingested_at is one of the 16 columns, so copies share it: the watermark bounds the state.
-    # (Watermarks need TIMESTAMP; the wall-clock value is read as UTC.)
-    timed = raw.withColumn("_event", F.col("ingested_at").cast("timestamp"))
-    distinct_rows = (timed.withWatermark("_event", late_delay)
-                     .dropDuplicates(RAW_TRANSACTION_COLUMNS + ["_event"]).drop("_event"))
-    tx = enrich_columns(distinct_rows).select(*TX_COLUMNS)
+    tx = enrich_columns(raw.dropDuplicates(RAW_TRANSACTION_COLUMNS)).select(*TX_COLUMNS)
     writer = (tx.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy(*PARTITION_COLUMNS).option("path", target))
     return _run(writer)
@@ -66,16 +59,11 @@ def read_transactions_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_spans(spark: SparkSession, landed: str, target: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, late_delay: str = "1 day"):
+                 max_files_per_trigger: int | None = None):
     reader = spark.readStream.schema(SPAN_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    spans = reader.parquet(landed)
-    # Re-exports are exact copies, so they share received_at with the first export.
-    timed = spans.withColumn("_event", F.col("received_at").cast("timestamp"))
-    distinct_spans = (timed.withWatermark("_event", late_delay)
-                      .dropDuplicates(["span_id", "_event"]).drop("_event"))
-    normalized = normalize_spans_stream(distinct_spans)
+    normalized = normalize_spans_stream(reader.parquet(landed).dropDuplicates(["span_id"]))
     writer = (normalized.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", target))
     return _run(writer)
