@@ -92,7 +92,7 @@ def merge(text: str, scores: dict[str, float], without: str = "") -> list[str]:
 class Encoder:
     """Encodes and decodes texts; keeps the words and pairs of pieces that it has met, up to ``words`` words."""
 
-    def __init__(self, model: PieceModel, words: int = 250_000, longest: int = 64):
+    def __init__(self, model: PieceModel, words: int = 450_000, longest: int = 64):
         self.model, self.words, self.longest = model, words, longest
         names = list(model.ids)
         lengths = np.array([len(n) for n in names])
