@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeinsight.llm.hash_table import HashTable
 from lakeinsight.llm.stored import python_ready
-from lakeinsight.llm.text_arrays import code_points, flat_chunks, mix, span_hashes
+from lakeinsight.llm.text_arrays import SpanHashes, code_points, flat_chunks, mix, span_hashes
 
 SPACE = "▁"
 _MARK = "\x1f"
@@ -117,7 +117,7 @@ class Encoder:
         split = [self._split(t) for t in texts]
         if len(self.known) > self.words:
             self._forget()
-        new = list({w for words in split for w in words if w not in self.known})
+        new = list(set().union(*split).difference(self.known))
         if new:
             self._learn(new)
         out = []
@@ -147,30 +147,33 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> None:
         words.sort(key=len)
-        found: list[np.ndarray] = []
-        first = 0
+        found, sizes, first = [self.flat], [], 0
         while first < len(words):
             size, last = len(words[first]), first + 1
             while last < len(words) and len(words[last]) == size and last - first < 1 << 14:
                 last += 1
             if size > self.longest:
-                found += [self._as_ids(merge(w.replace(" ", SPACE), self.model.scores)) for w in words[first:last]]
+                ids = [self._as_ids(merge(w.replace(" ", SPACE), self.model.scores)) for w in words[first:last]]
+                found += ids
+                sizes.append([len(i) for i in ids])
             else:
-                found += self._viterbi([w.replace(" ", SPACE) for w in words[first:last]], size)
+                ids, many = self._viterbi([w.replace(" ", SPACE) for w in words[first:last]], size)
+                found.append(ids)
+                sizes.append(many)
             first = last
-        sizes = np.array([len(f) for f in found])
+        sizes = np.concatenate(sizes).astype(np.int64)
         self.known.update(zip(words, range(len(self.size), len(self.size) + len(words)), strict=True))
         self.start = np.concatenate((self.start, len(self.flat) + np.cumsum(sizes) - sizes))
         self.size = np.concatenate((self.size, sizes))
-        self.flat = np.concatenate((self.flat, *found)).astype(np.int32)
+        self.flat = np.concatenate(found).astype(np.int32)
 
     def _as_ids(self, parts: list[str]) -> np.ndarray:
         ids = self.model.ids
         return np.array([i for p in parts for i in ([ids[p]] if p in ids else [self.model.byte_ids[b] for b in p.encode("utf-8", "replace")])])
 
-    def _viterbi(self, words: list[str], size: int) -> list[np.ndarray]:
-        """Encode words of ``size`` characters. ``piece[:, i]`` is the piece that ends the best path to position i."""
-        codes = code_points("".join(words))
+    def _viterbi(self, words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of ``size`` characters, one after another, and how many each has. ``piece[:, i]`` is the piece that ends the best path to position i."""
+        spans = SpanHashes(code_points("".join(words)))
         row = np.arange(len(words)) * size
         unknown = len(self.names)
         piece = np.full((len(words), size + 1), -1)
@@ -178,8 +181,7 @@ class Encoder:
         for end in range(1, size + 1):
             open_ = np.arange(len(words))
             for start in range(end - 1, max(0, end - self.widest) - 1, -1):
-                keys = span_hashes(codes, row[open_] + start, row[open_] + end)
-                at = self.table.get(keys)
+                at = self.table.get(spans.of(row[open_] + start, row[open_] + end))
                 fits = np.flatnonzero(at >= 0)
                 fits = fits[self._apart(piece[open_[fits], start], at[fits])] if start else fits
                 piece[open_[fits], end], back[open_[fits], end] = at[fits], start
@@ -193,12 +195,16 @@ class Encoder:
             live = end > 0
             ids[live, at] = piece[every[live], end[live]]
             end[live] = back[every[live], end[live]]
-        rare = (ids == unknown).any(axis=1)
         used = ids >= 0
-        out = np.split(self.ids[np.minimum(ids[used], unknown - 1)], np.cumsum(used.sum(axis=1))[:-1])
-        for i in np.flatnonzero(rare):
-            out[i] = self._as_ids(self._path(words[i], piece[i], back[i]))
-        return out
+        many, flat = used.sum(axis=1), self.ids[np.minimum(ids[used], unknown - 1)]
+        rare = np.flatnonzero((ids == unknown).any(axis=1))
+        if len(rare):
+            parts = np.split(flat, np.cumsum(many)[:-1])
+            for i in rare:
+                parts[i] = self._as_ids(self._path(words[i], piece[i], back[i]))
+                many[i] = len(parts[i])
+            flat = np.concatenate(parts)
+        return flat, many
 
     def _path(self, word: str, piece: np.ndarray, back: np.ndarray) -> list[str]:
         end, path = len(word), []

@@ -75,13 +75,22 @@ def _powers(size: int) -> list[np.ndarray]:
     return _POWERS
 
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+class SpanHashes:
     """64-bit hashes of the spans ``codes[start:end]``, equal for equal spans wherever they stand.
 
     Each code point gets a scrambled value; a span's hash is the polynomial of its values, taken from
     running sums, so the cost does not depend on the spans' lengths or overlaps.
     """
-    up, down = _powers(len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(mix(codes + np.uint64(1)) * up[:len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+    def __init__(self, codes: np.ndarray):
+        up, self.down = _powers(len(codes) + 1)
+        self.sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(mix(codes + np.uint64(1)) * up[:len(codes)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of some spans of ``codes``, for a single use of :class:`SpanHashes`."""
+    return SpanHashes(codes).of(starts, ends)
