@@ -13,8 +13,10 @@ pieces once tested are remembered.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -92,7 +94,7 @@ def merge(text: str, scores: dict[str, float], without: str = "") -> list[str]:
 class Encoder:
     """Encodes and decodes texts; keeps the words and pairs of pieces that it has met, up to ``words`` words."""
 
-    def __init__(self, model: PieceModel, words: int = 450_000, longest: int = 64):
+    def __init__(self, model: PieceModel, words: int = 300_000, longest: int = 64):
         self.model, self.words, self.longest = model, words, longest
         names = list(model.ids)
         lengths = np.array([len(n) for n in names])
@@ -106,25 +108,22 @@ class Encoder:
         self.bytes = np.frombuffer(b"".join(model.surface), dtype=np.uint8)
         self.byte_size = np.array([len(s) for s in model.surface])
         self.byte_start = np.cumsum(self.byte_size) - self.byte_size
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
-        self.known = {"": 0}
+    def forget(self) -> None:
+        """Let go of the words; pairs of pieces stay, as they cost more to find and less to keep."""
+        self.known: dict[str, int] = defaultdict(count(1).__next__, {"": 0})  # words are numbered as they are met
         self.flat, self.start, self.size = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(1, np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the model's own library gives them."""
-        split = [self._split(t) for t in texts]
         if len(self.known) > self.words:
-            self._forget()
-        new = list(set().union(*split).difference(self.known))
-        if new:
-            self._learn(new)
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            out.append(_gather(self.flat, self.start[at], self.size[at]))
-        return out
+            self.forget()
+        before = len(self.known)
+        words = [np.fromiter(map(self.known.__getitem__, w), np.int32, len(w)) for w in map(self._split, texts)]
+        if len(self.known) > before:
+            self._learn(list(islice(self.known, before, None)))
+        return [_gather(self.flat, self.start[w], self.size[w]) for w in words]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a row of ids; bytes that are no UTF-8 become replacement characters."""
@@ -146,7 +145,8 @@ class Encoder:
         return text.replace("\n", f"{_MARK}\n{_MARK}").replace(" ", f"{_MARK} ").split(_MARK)
 
     def _learn(self, words: list[str]) -> None:
-        words.sort(key=len)
+        order = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable")
+        words = [words[i] for i in order]
         found, sizes, first = [self.flat], [], 0
         while first < len(words):
             size, last = len(words[first]), first + 1
@@ -162,9 +162,9 @@ class Encoder:
                 sizes.append(many)
             first = last
         sizes = np.concatenate(sizes).astype(np.int64)
-        self.known.update(zip(words, range(len(self.size), len(self.size) + len(words)), strict=True))
-        self.start = np.concatenate((self.start, len(self.flat) + np.cumsum(sizes) - sizes))
-        self.size = np.concatenate((self.size, sizes))
+        place = np.argsort(order)
+        self.start = np.concatenate((self.start, (len(self.flat) + np.cumsum(sizes) - sizes)[place]))
+        self.size = np.concatenate((self.size, sizes[place]))
         self.flat = np.concatenate(found).astype(np.int32)
 
     def _as_ids(self, parts: list[str]) -> np.ndarray:
@@ -274,10 +274,11 @@ def token_ids(docs: DataFrame, model_path: str, text_col: str = "text") -> Colum
         _ENCODERS[model_path] = encoder
         for texts in batches:
             texts, ids, same = texts.fillna("").tolist(), [], []
-            for a, b in flat_chunks(texts, 1 << 22):
+            for a, b in flat_chunks(texts, 1 << 21):
                 some = encoder.encode(texts[a:b])
                 same += [encoder.decode(i) == t for i, t in zip(some, texts[a:b], strict=True)]
                 ids += some
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=bool)})
+        encoder.forget()  # workers live on and serve other stages
 
     return encode(F.col(text_col))
