@@ -12,14 +12,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node of ``edges`` (columns a, b); a component is named by its smallest node.
 
     Each round points every node at the smallest node it can see, first from the larger side of its edges and
-    then from the smaller, which shortens chains by half or more. Rounds end when no edge changes. Edges with
-    a null end or equal ends are ignored; an empty table gives an empty result.
+    then from the smaller, which shortens chains by half or more. Rounds end when all edges lead straight to the
+    smallest node of their component. Edges with a null end or equal ends are ignored; an empty table gives an
+    empty result.
     """
     now = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a <> b").distinct(), "edges")
-    seen = None
-    while (mark := _mark(now)) != seen:
-        seen = mark
+    while not _only_stars(now):
         both = now.union(now.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -31,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def _mark(edges: DataFrame) -> tuple:
-    """The number of edges and a sum over their hashes, which tell whether a round changed anything."""
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return row[0], row[1]
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node has either a single edge, to a smaller node, or only edges to larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.agg(F.max(F.when(F.col("up") > 0, F.col("up") + F.col("down")))).first()[0] in (None, 1)
