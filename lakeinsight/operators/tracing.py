@@ -227,3 +227,43 @@ t(span_id, trace_id, root, depth) AS (
 SELECT s.span_id, s.trace_id, t.root AS root_span_id, CAST(t.depth AS INTEGER) AS depth, t.root IS NULL AS orphan
 FROM s LEFT JOIN t ON s.span_id = t.span_id
 """
+
+
+def self_time(spans: DataFrame) -> DataFrame:
+    """Per (project, name), the time of finished spans and the part of it in which no child span ran.
+
+    Children are clipped to their parent's time. Ordered by start, each adds what lies beyond the latest end
+    before it, so that children running at once count once. All children of one span are ordered in one task.
+    """
+    timed = reuse(spans.where(F.col("duration_ms").isNotNull())
+                  .select("span_id", "trace_id", "parent_id", "project", "name", "start_time", "end_time"))
+    length = F.expr("timestampdiff(MICROSECOND, start_time, end_time)")
+    child = timed.select(F.col("span_id").alias("_child"), F.col("trace_id").alias("_trace"), F.col("parent_id").alias("_parent"),
+                         F.col("start_time").alias("_start"), F.col("end_time").alias("_end"))
+    inside = timed.join(child, (F.col("trace_id") == F.col("_trace")) & (F.col("span_id") == F.col("_parent"))
+                        & (F.col("span_id") != F.col("_child"))).select(
+        "span_id", F.greatest(F.expr("timestampdiff(MICROSECOND, start_time, _start)"), F.lit(0)).alias("_from"),
+        F.least(F.expr("timestampdiff(MICROSECOND, start_time, _end)"), length).alias("_to")).where("_from < _to")
+    earlier = Window.partitionBy("span_id").orderBy("_from", "_to").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest(F.col("_to") - F.greatest(F.col("_from"), F.coalesce(F.max("_to").over(earlier), F.lit(0))), F.lit(0))
+    busy = inside.withColumn("_covered", covered).groupBy("span_id").agg(F.sum("_covered").alias("_busy"))
+    steps = timed.join(busy, "span_id", "left").groupBy("project", "name").agg(
+        F.count(F.lit(1)).alias("spans"), (F.sum(length) / 1000.0).alias("total_ms"),
+        (F.sum(length - F.coalesce(F.col("_busy"), F.lit(0))) / 1000.0).alias("self_ms"))
+    whole = F.sum("self_ms").over(Window.partitionBy("project"))
+    return steps.withColumn("self_share", F.try_divide(F.col("self_ms"), F.nullif(whole, F.lit(0.0))))
+
+
+SELF_TIME_SQL = f"""
+WITH s AS (SELECT *, epoch_us(start_time) AS t0, epoch_us(end_time) AS t1 FROM ({TRACE_SPANS_SQL}) WHERE duration_ms IS NOT NULL),
+c AS (SELECT p.span_id, greatest(c.t0, p.t0) AS t0, least(c.t1, p.t1) AS t1
+      FROM s p JOIN s c ON c.trace_id = p.trace_id AND c.parent_id = p.span_id AND c.span_id <> p.span_id),
+cuts AS (SELECT span_id, t0 AS t FROM c WHERE t0 < t1 UNION SELECT span_id, t1 FROM c WHERE t0 < t1),
+parts AS (SELECT span_id, t, lead(t) OVER (PARTITION BY span_id ORDER BY t) AS u FROM cuts),
+busy AS (SELECT span_id, sum(u - t) AS us FROM parts
+         WHERE EXISTS (SELECT 1 FROM c WHERE c.span_id = parts.span_id AND c.t0 <= parts.t AND c.t1 >= parts.u) GROUP BY span_id),
+g AS (SELECT project, name, count(*) AS spans, CAST(sum(t1 - t0) AS DOUBLE) / 1000 AS total_ms,
+        CAST(sum(t1 - t0 - coalesce(us, 0)) AS DOUBLE) / 1000 AS self_ms
+      FROM s LEFT JOIN busy USING (span_id) GROUP BY project, name)
+SELECT *, self_ms / nullif(sum(self_ms) OVER (PARTITION BY project), 0) AS self_share FROM g
+"""

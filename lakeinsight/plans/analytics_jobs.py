@@ -53,6 +53,10 @@ def run_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channel_performance(load_tx(spark, data_dir))
 
 
+def run_late_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_revenue(load_tx(spark, data_dir))
+
+
 def run_customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_value_summary(load_tx(spark, data_dir), read_table(spark, data_dir, "customer_profiles"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeinsight.functions.backends import EchoGenerator, HashingEmbedder
-from lakeinsight.operators import chunking, documents, prompts, rag, vectors
+from lakeinsight.operators import backlog, chunking, documents, prompts, rag, vectors
 from lakeinsight.operators.vectors import Manifest
 from lakeinsight.plans import knowledge_base
 from lakeinsight.session import run_folder
@@ -47,6 +47,14 @@ def run_guides_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.merge_into_table(spark, run_folder(spark, "guides-current"), read_table(spark, data_dir, "guides"))
 
 
+def run_make_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.make_documents(_current(spark, data_dir))
+
+
+def run_chat_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backlog.chat_backlog(read_table(spark, data_dir, "chat_inbox"))
+
+
 def run_document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.document_stats(_current(spark, data_dir))
 

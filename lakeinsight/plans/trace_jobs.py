@@ -24,5 +24,9 @@ def run_model_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.model_latency(_spans(spark, data_dir))
 
 
+def run_self_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracing.self_time(_spans(spark, data_dir))
+
+
 def run_trace_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.trace_tree(_spans(spark, data_dir))
