@@ -92,9 +92,10 @@ def _links(texts: DataFrame, near: DataFrame, similarity: float, width: int, blo
     head = bags.where("node = component").select("component", F.col("bag").alias("head"))
     shared = F.size(F.array_intersect("bag", "head"))
     alike = shared >= similarity * (F.size("bag") + F.size("head") - shared)
-    star = stored(bags.join(head, "component").where("node <> component")
-                  .select("component", "node", alike.alias("linked")).groupBy("component", "node")
-                  .agg(F.max("linked").alias("linked")), "stars")
+    # Stored before it is grouped: grouping in the same job would keep Spark from splitting a large set in the join.
+    compared = stored(bags.join(head, "component").where("node <> component")
+                      .select("component", "node", alike.alias("linked")), "compared")
+    star = compared.groupBy("component", "node").agg(F.max("linked").alias("linked"))
     sets = star.groupBy("component").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("open")) \
         .where("open > 0 and n > 1").select("component", F.ceil(F.col("n") / block).cast("int").alias("n"),
                                             F.ceil(F.col("open") / block).cast("int").alias("open"))
