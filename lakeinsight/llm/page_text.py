@@ -24,8 +24,9 @@ from lakeinsight.llm.url_rules import url_host
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is no text of the page.
-_HIDDEN = frozenset("script style noscript template head title textarea select option button iframe svg object canvas".split())
+#: Elements whose content is no text of the page. In the first ones, nothing but their own end tag is markup.
+_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in "script style noscript title textarea iframe".split()}
+_HIDDEN = frozenset("template select option button svg object canvas".split())
 _BLOCK = frozenset("""html body p div h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre section
     article main header footer nav aside form fieldset figure figcaption address details summary hr center""".split())
 #: Elements that end an open one of the same group, as HTML lets authors leave out its end tag.
@@ -57,35 +58,37 @@ def _kind(tag: str, attributes: str, inside: bool) -> tuple[str, bool]:
 def parse(text: str) -> Node:
     """The tree of a page. Missing end tags are supplied; text of scripts, styles, forms' controls and comments is left out."""
     root = Node("html", "html", False)
-    open_, at, hidden = [root], 0, None
-    for tag in _TAG.finditer(text):
-        if hidden is None and tag.start() > at:
+    open_, at = [root], 0
+    while tag := _TAG.search(text, at):
+        if tag.start() > at:
             open_[-1].items.append(text[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        if hidden is not None:
-            if name == hidden and tag[1]:
-                hidden = None
-            continue
-        if not name or name in ("html", "body"):
+        if not name or name in ("html", "head", "body"):  # what may stand in a head has no text, and anything else ends it
             continue
         if tag[1]:
-            if any(n.tag == name for n in open_[1:]):
-                while open_.pop().tag != name:
-                    pass
+            low = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == name or name == "p" and open_[i].tag in _HIDDEN), 0)
+            if low and open_[low].tag == name:
+                del open_[low:]
+            continue
+        if name in _RAW:
+            if not tag[3].endswith("/"):
+                end = _RAW[name].search(text, at)
+                at = end.end() if end else len(text)
             continue
-        if name in _HIDDEN:
-            hidden = None if tag[3].endswith("/") else name
+        if name in _HIDDEN:  # open, but not in the tree; the end of a block around it ends it too
+            if not tag[3].endswith("/"):
+                open_.append(Node(name, name, False))
             continue
         if name in _VOID:
             open_[-1].items.append(Node(name, name, False))
             continue
         if name in _BLOCK:  # a block ends an open paragraph, with the inline elements in it
-            low = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == "p" or open_[i].tag in _BLOCK), 0)
+            low = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == "p" or open_[i].tag in _BLOCK or open_[i].tag in _HIDDEN), 0)
             if low and open_[low].tag == "p":
                 del open_[low:]
         if name in _ENDS:
-            low = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag in (*_ENDS[name], "ul", "ol", "dl", "table")), 0)
+            low = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag in (*_ENDS[name], "ul", "ol", "dl", "table", *_HIDDEN)), 0)
             if low and open_[low].tag in _ENDS[name]:
                 del open_[low:]
         inside = any(n.tag in ("article", "main") for n in open_)
@@ -93,7 +96,7 @@ def parse(text: str) -> Node:
         open_[-1].items.append(node)
         if not tag[3].endswith("/"):
             open_.append(node)
-    if hidden is None and at < len(text):
+    if at < len(text):
         open_[-1].items.append(text[at:])
     return root
 

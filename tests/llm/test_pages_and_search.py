@@ -5,7 +5,7 @@ import io
 import numpy as np
 import pytest
 
-from lakeinsight.llm.page_text import main_text
+from lakeinsight.llm.page_text import blocks, main_text, parse
 from lakeinsight.llm.top_vectors import top_vectors, whole_vectors
 from lakeinsight.llm.url_rules import judge_urls
 from lakeinsight.llm.warc import read_archive, read_archives, read_record, write_archive, write_archives, write_record
@@ -55,6 +55,14 @@ def test_article_text_without_what_surrounds_it(spark):
     assert got == {i: f"Title {i}\n\nOne <b> bold word {i}\n\nSame on all pages\n\nx{i}\n\ny" for i in range(4)} | {10: "", 11: "", 12: "only & text"}
 
 
+def test_text_after_hidden_elements_stays():
+    texts = lambda page: [text for _, text in blocks(parse(page))]
+    assert texts("<body><p>One<script>for(i=0;i<n;i++){}</script> two<script>x = '<!--'</SCRIPT ><p>Three") == ["One two", "Three"]
+    assert texts("<head><title>a<b</title><meta charset=utf-8><style>p>a{}</style><body><p>Text") == ["Text"]
+    assert texts("<head><title>t</title><p>Text") == ["Text"]
+    assert texts("<div><datalist><option>a<option>b</datalist>One</div><div><button>x</div><p>Two <svg><p>y</p></svg>three") == ["One", "Two three"]
+
+
 def test_search_matches_all_scores(spark):
     r = np.random.default_rng(4)
     rows = [(int(i), [float(x) for x in v]) for i, v in enumerate(r.integers(-3, 4, (400, 6)) / 8)]
