@@ -169,23 +169,70 @@ def match_trees(a: Tree, b: Tree) -> tuple[int, list[tuple[tuple[str, ...], tupl
     return int(best[-1, -1]), out
 
 
-def article_part(pages: list[tuple[list[tuple[str, ...]], list[bool]]]) -> list[tuple[str, ...]]:
-    """For each layout of a host (its text positions and which of them vary), the path of the part with the article.
-
-    The layouts are aligned with the first. A position varies if it does so in any layout, or if layouts disagree.
-    The part is the deepest element that holds all varying positions.
+def align(paths: list[tuple[str, ...]], reference: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """For each text position of a layout, its place in the reference layout; below the last element with a partner, its own names."""
+    if paths == reference:
+        return paths
+    pair = {q: p for p, q in match_trees(layout(reference), layout(paths))[1]}
+    paired = [next((n for n in range(len(p), 0, -1) if p[:n] in pair), 0) for p in paths]
+    return [pair.get(p[:n], ()) + p[n:] for p, n in zip(paths, paired, strict=True)]
+
+
+def article_positions(paths: list[tuple[str, ...]], varies: list[bool]) -> list[bool]:
+    """Which text positions of a layout lie in the part with the article: the deepest element that holds all varying ones."""
+    slots = [p for p, v in zip(paths, varies, strict=True) if v] or paths
+    common = slots[0][:-1] if len(slots) == 1 else slots[0]
+    for p in slots:
+        common = common[:next((i for i, (x, y) in enumerate(zip(common, p, strict=False)) if x != y), min(len(common), len(p)))]
+    return [p[:len(common)] == common for p in paths]
+
+
+def positions(page: str) -> tuple[int, dict[str, list[str]], list[int], list[str]]:
+    """The layout's hash, the texts at each of its positions, and the page's blocks in order: number of the position, and text."""
+    found = list(blocks(parse(page)))
+    texts: dict[str, list[str]] = {}
+    for path, text in found:
+        texts.setdefault("\t".join(path), []).append(text)
+    number = {path: i for i, path in enumerate(texts)}
+    return hash_text("\n".join(texts)), texts, [number["\t".join(path)] for path, _ in found], [text for _, text in found]
+
+
+def wrappers(pages: DataFrame) -> DataFrame:
+    """(host, shape, keep): for each layout of a host, which of its text positions belong to the article.
+
+    ``pages`` has host and html. Each layout is aligned with the most frequent one of its host, in a row of its own,
+    and texts are compared per host and aligned position.
     """
-    first = layout(pages[0][0])
-    pairs = [{q: p for p, q in match_trees(first, layout(paths))[1]} for paths, _ in pages]
-    varies = {pair.get(p, p) for pair, (paths, changes) in zip(pairs, pages, strict=True) for p, v in zip(paths, changes, strict=True) if v}
-    out = []
-    for pair, (paths, _) in zip(pairs, pages, strict=True):
-        slots = [p for p in paths if pair.get(p, p) in varies] or paths
-        common = slots[0][:-1] if len(set(slots)) == 1 else slots[0]
-        for p in slots:
-            common = common[:next((i for i, (x, y) in enumerate(zip(common, p, strict=False)) if x != y), min(len(common), len(p)))]
-        out.append(common)
-    return out
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for host, page in zip(batch["host"], batch["html"], strict=True):
+                shape, texts, _, _ = positions(page)
+                if texts:
+                    out.append((host, shape, list(texts), [hash_text("\n".join(t)) for t in texts.values()]))
+            yield pd.DataFrame(out, columns=["host", "shape", "paths", "seen"])
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = [[hash_text("\t".join(p)) for p in align(*([tuple(p.split("\t")) for p in x] for x in both))]
+                    for both in zip(batch["paths"], batch["reference"], strict=True)]
+            yield batch[["host", "shape", "paths"]].assign(places=keys)
+
+    @F.pandas_udf("array<boolean>")
+    def keep(paths: pd.Series, varies: pd.Series) -> pd.Series:
+        return pd.Series([article_positions([tuple(p.split("\t")) for p in ps], list(v)) for ps, v in zip(paths, varies, strict=True)])
+
+    found = stored(pages.select("host", "html").mapInPandas(read, "host string, shape long, paths array<string>, seen array<long>"), "positions")
+    layouts = stored(found.groupBy("host", "shape").agg(F.first("paths").alias("paths"), F.count("*").alias("n")), "layouts")
+    reference = layouts.groupBy("host").agg(F.max_by("paths", F.struct("n", "shape")).alias("reference"))
+    placed = stored(layouts.join(reference, "host").mapInPandas(place, "host string, shape long, paths array<string>, places array<long>"), "placed")
+    texts = found.select("host", "shape", F.posexplode("seen").alias("i", "seen")).groupBy("host", "shape", "i") \
+        .agg(F.min("seen").alias("low"), F.max("seen").alias("high"))
+    texts = stored(texts.join(placed.select("host", "shape", F.posexplode("places").alias("i", "place")), ["host", "shape", "i"]), "texts")
+    slots = texts.groupBy("host", "place").agg((F.min("low") != F.max("high")).alias("varies"))
+    varies = texts.join(slots, ["host", "place"]).groupBy("host", "shape") \
+        .agg(F.sort_array(F.collect_list(F.struct("i", "varies"))).alias("slots"))
+    return placed.join(varies, ["host", "shape"]).select("host", "shape", keep("paths", "slots.varies").alias("keep"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -198,45 +245,16 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     kind = pages.schema[id_col].dataType.simpleString()
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), url_host(F.col(url_col)).alias("host"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
+    known = stored(wrappers(rows), "wrappers")
 
-    def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for host, page in zip(batch["host"], batch["html"], strict=True):
-                texts: dict[str, list[str]] = {}
-                for path, text in blocks(parse(page)):
-                    texts.setdefault("\t".join(path), []).append(text)
-                shape = "\n".join(texts)
-                out += [(host, shape, path, hash_text("\n".join(t))) for path, t in texts.items()]
-            yield pd.DataFrame(out, columns=["host", "shape", "path", "seen"])
-
-    same = rows.select("host", "html").mapInPandas(positions, "host string, shape string, path string, seen long") \
-        .groupBy("host", "shape", "path").agg((F.min("seen") != F.max("seen")).alias("varies"))
-    shapes = same.groupBy("host", "shape").agg(F.map_from_entries(F.collect_list(F.struct("path", "varies"))).alias("varies"))
-
-    def induce(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("shape")
-        layouts = []
-        for shape, varies in zip(group["shape"], group["varies"], strict=True):
-            varies = dict(varies)
-            layouts.append(([tuple(p.split("\t")) for p in shape.split("\n")], [varies[p] for p in shape.split("\n")]))
-        return pd.DataFrame({"t_host": group["host"], "shape": group["shape"], "part": ["\t".join(p) for p in article_part(layouts)]})
-
-    parts = shapes.groupBy("host").applyInPandas(induce, "t_host string, shape string, part string")
-    wrappers = stored(parts.groupBy("t_host").agg(F.map_from_entries(F.collect_list(F.struct("shape", "part"))).alias("parts")), "wrappers")
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = []
-            for page, parts in zip(batch["html"], batch["parts"], strict=True):
-                found = list(blocks(parse(page)))
-                shape = "\n".join(dict.fromkeys("\t".join(p) for p, _ in found))
-                part = tuple(dict(parts)[shape].split("\t")) if found else ()
-                texts.append("\n\n".join(t for p, t in found if p[:len(part)] == part))
-            yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts})
-
-    return rows.join(wrappers, F.col("host") == F.col("t_host"), "left").select("id", "url", "html", "parts") \
-        .mapInPandas(extract, f"id {kind}, url string, text string").withColumnRenamed("id", id_col)
+            found = [positions(page) for page in batch["html"]]
+            yield batch[["id", "url", "host"]].assign(shape=[f[0] for f in found], at=[f[2] for f in found], texts=[f[3] for f in found])
+
+    return rows.mapInPandas(read, f"id {kind}, url string, host string, shape long, at array<int>, texts array<string>") \
+        .join(known, ["host", "shape"], "left") \
+        .select(F.col("id").alias(id_col), "url", F.expr("array_join(filter(texts, (t, i) -> keep[at[i]]), '\n\n')").alias("text"))
 
 
 def hash_text(text: str) -> int:

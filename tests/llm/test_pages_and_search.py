@@ -5,7 +5,7 @@ import io
 import numpy as np
 import pytest
 
-from lakeinsight.llm.page_text import blocks, main_text, parse
+from lakeinsight.llm.page_text import blocks, main_text, parse, wrappers
 from lakeinsight.llm.top_vectors import top_vectors, whole_vectors
 from lakeinsight.llm.url_rules import judge_urls
 from lakeinsight.llm.warc import read_archive, read_archives, read_record, write_archive, write_archives, write_record
@@ -63,6 +63,14 @@ def test_text_after_hidden_elements_stays():
     assert texts("<div><datalist><option>a<option>b</datalist>One</div><div><button>x</div><p>Two <svg><p>y</p></svg>three") == ["One", "Two three"]
 
 
+def test_a_host_with_many_layouts_has_a_row_for_each(spark):
+    pages = [("h", "<div>Site</div><article>" + f"<h{i % 6 + 1}>Title {i}</h{i % 6 + 1}>" + "<ul><li>x" * (i // 6) + "</article>") for i in range(30)]
+    got = wrappers(spark.createDataFrame(pages, "host string, html string")).collect()
+    assert len({r.shape for r in got}) == len(got) == 30
+    assert sorted(len(r.keep) for r in got) == sorted(2 + i // 6 for i in range(30))
+    assert all(r.keep == [False] + [True] * (len(r.keep) - 1) for r in got)
+
+
 def test_search_matches_all_scores(spark):
     r = np.random.default_rng(4)
     rows = [(int(i), [float(x) for x in v]) for i, v in enumerate(r.integers(-3, 4, (400, 6)) / 8)]
