@@ -22,7 +22,7 @@ from lakeinsight.llm.stored import python_ready, stored
 from lakeinsight.llm.url_rules import url_host
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page. In the first ones, nothing but their own end tag is markup.
 _RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in "script style noscript title textarea iframe".split()}
@@ -39,7 +39,7 @@ _AROUND_WORDS = frozenset("""ad ads advert advertisement adverts advertising ban
 
 
 class Node:
-    """An element: its name with class and id, whether it surrounds articles, and its children and texts in order."""
+    """An element: its tag with class and role but no numbers, which may differ on every page, whether it surrounds articles, and its children and texts in order."""
 
     __slots__ = ("around", "items", "name", "tag")
 
@@ -49,10 +49,12 @@ class Node:
 
 @lru_cache(maxsize=65536)
 def _kind(tag: str, attributes: str, inside: bool) -> tuple[str, bool]:
-    words = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
+    named = [(of.lower(), (a or b or c).lower()) for of, a, b, c in _NAMES.findall(attributes)] if attributes else []
+    words = " ".join(value for _, value in named)
+    lasting = " ".join(word for of, value in named if of != "id" for word in value.split() if not re.search(r"\d", word))
     parts = set(re.findall(r"[a-z]+", words))
     around = tag in _AROUND or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and bool(parts & _AROUND_WORDS)
-    return f"{tag}.{words}" if words else tag, around
+    return f"{tag}.{lasting}" if lasting else tag, around
 
 
 def parse(text: str) -> Node:
@@ -143,17 +145,22 @@ def layout(paths: list[tuple[str, ...]]) -> Tree:
     return tree
 
 
+def _alike(x: str, y: str) -> bool:
+    (tag, _, words), (other, _, others) = x.partition("."), y.partition(".")
+    return tag == other and (not words or not others or not set(words.split()).isdisjoint(others.split()))
+
+
 def match_trees(a: Tree, b: Tree) -> tuple[int, list[tuple[tuple[str, ...], tuple[str, ...]]]]:
     """Simple tree matching: the largest number of nodes that can be paired, keeping order and descent, and the pairs.
 
-    Nodes pair if their tags are equal; names with the same class or id count for more.
+    Nodes pair if their tags are equal and, where both have classes, they share one; equal names count for more.
     """
     left, right = list(a), list(b)
     best = np.zeros((len(left) + 1, len(right) + 1), dtype=np.int64)
     inner = {}
     for i, x in enumerate(left):
         for j, y in enumerate(right):
-            if x.split(".")[0] == y.split(".")[0]:
+            if x == y or _alike(x, y):
                 score, pairs = match_trees(a[x], b[y])
                 inner[i, j] = score + 2 + (x == y), [((x,), (y,)), *(((x, *p), (y, *q)) for p, q in pairs)]
             best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + inner.get((i, j), (0,))[0])
@@ -201,7 +208,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
     """(host, shape, keep): for each layout of a host, which of its text positions belong to the article.
 
     ``pages`` has host and html. Each layout is aligned with the most frequent one of its host, in a row of its own,
-    and texts are compared per host and aligned position.
+    and texts are compared per host and aligned position. A position varies if its texts differ, or if no second page
+    has it.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -209,8 +217,9 @@ def wrappers(pages: DataFrame) -> DataFrame:
             for host, page in zip(batch["host"], batch["html"], strict=True):
                 shape, texts, _, _ = positions(page)
                 if texts:
-                    out.append((host, shape, list(texts), [hash_text("\n".join(t)) for t in texts.values()]))
-            yield pd.DataFrame(out, columns=["host", "shape", "paths", "seen"])
+                    seen = [hash_text("\n".join(t)) for t in texts.values()]
+                    out.append((host, shape, hash_text(f"{shape} {seen}"), list(texts), seen))
+            yield pd.DataFrame(out, columns=["host", "shape", "page", "paths", "seen"])
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -222,14 +231,14 @@ def wrappers(pages: DataFrame) -> DataFrame:
     def keep(paths: pd.Series, varies: pd.Series) -> pd.Series:
         return pd.Series([article_positions([tuple(p.split("\t")) for p in ps], list(v)) for ps, v in zip(paths, varies, strict=True)])
 
-    found = stored(pages.select("host", "html").mapInPandas(read, "host string, shape long, paths array<string>, seen array<long>"), "positions")
+    found = stored(pages.select("host", "html").mapInPandas(read, "host string, shape long, page long, paths array<string>, seen array<long>"), "positions")
     layouts = stored(found.groupBy("host", "shape").agg(F.first("paths").alias("paths"), F.count("*").alias("n")), "layouts")
     reference = layouts.groupBy("host").agg(F.max_by("paths", F.struct("n", "shape")).alias("reference"))
     placed = stored(layouts.join(reference, "host").mapInPandas(place, "host string, shape long, paths array<string>, places array<long>"), "placed")
-    texts = found.select("host", "shape", F.posexplode("seen").alias("i", "seen")).groupBy("host", "shape", "i") \
-        .agg(F.min("seen").alias("low"), F.max("seen").alias("high"))
+    texts = found.select("host", "shape", "page", F.posexplode("seen").alias("i", "seen")).groupBy("host", "shape", "i") \
+        .agg(F.min("seen").alias("low"), F.max("seen").alias("high"), F.min("page").alias("one"), F.max("page").alias("other"))
     texts = stored(texts.join(placed.select("host", "shape", F.posexplode("places").alias("i", "place")), ["host", "shape", "i"]), "texts")
-    slots = texts.groupBy("host", "place").agg((F.min("low") != F.max("high")).alias("varies"))
+    slots = texts.groupBy("host", "place").agg(((F.min("low") != F.max("high")) | (F.min("one") == F.max("other"))).alias("varies"))
     varies = texts.join(slots, ["host", "place"]).groupBy("host", "shape") \
         .agg(F.sort_array(F.collect_list(F.struct("i", "varies"))).alias("slots"))
     return placed.join(varies, ["host", "shape"]).select("host", "shape", keep("paths", "slots.varies").alias("keep"))

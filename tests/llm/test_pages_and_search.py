@@ -63,6 +63,15 @@ def test_text_after_hidden_elements_stays():
     assert texts("<div><datalist><option>a<option>b</datalist>One</div><div><button>x</div><p>Two <svg><p>y</p></svg>three") == ["One", "Two three"]
 
 
+def test_texts_are_compared_across_layouts(spark):
+    page = '<div class="top">Site</div><div class="body"><p>Text {0}</p></div>{1}<div class="foot">Imprint</div>'
+    rows = [(i, "http://a.example/", page.format(i, '<div class="more"><p>More</p></div>' if i == 3 else ""), "x") for i in range(6)]
+    rows += [(i, "http://b.example/", f'<div>Site</div><article id="post-{i}" class="post post-{i}"><h1>Title {i}</h1><p>Text</article><div>Imprint</div>', "x") for i in range(10, 14)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert "Text 3\n\nMore" in got.pop(3)
+    assert got == {i: f"Text {i}" for i in (0, 1, 2, 4, 5)} | {i: f"Title {i}\n\nText" for i in range(10, 14)}
+
+
 def test_a_host_with_many_layouts_has_a_row_for_each(spark):
     pages = [("h", "<div>Site</div><article>" + f"<h{i % 6 + 1}>Title {i}</h{i % 6 + 1}>" + "<ul><li>x" * (i // 6) + "</article>") for i in range(30)]
     got = wrappers(spark.createDataFrame(pages, "host string, html string")).collect()
