@@ -31,11 +31,19 @@ _BLOCK = frozenset("""html body p div h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table
     article main header footer nav aside form fieldset figure figcaption address details summary hr center""".split())
 #: Elements that end an open one of the same group, as HTML lets authors leave out its end tag.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
-#: Tags, and words in class, id or role, of what surrounds an article.
-_AROUND = frozenset("nav footer aside form".split())
-_AROUND_WORDS = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary
+#: Tags of what surrounds an article, and whole names in class, id or role of what probably does.
+_AROUND = frozenset("nav footer aside".split())
+_AROUND_NAMES = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary
     contentinfo cookie cookies consent disqus footer header login masthead menu menubar modal nav navbar navigation newsletter notice notices pager
-    pagination popup promo promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+    pagination popup promo promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
+    comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation nav-links nav-menu post-navigation
+    related-articles related-posts search-form share-buttons site-footer site-header site-nav site-navigation social-links widget-area""".split())
+#: Of these, what may also hold the title within an article.
+_HEADERS = frozenset("banner header masthead site-header".split())
+#: Article elements below such a name are answers to the article, or others.
+_OTHERS = re.compile(r"[. ](?:comment|related)")
+#: Begins the names of elements that probably surround an article.
+_DOUBTFUL = "!"
 
 
 class Node:
@@ -50,11 +58,10 @@ class Node:
 @lru_cache(maxsize=65536)
 def _kind(tag: str, attributes: str, inside: bool) -> tuple[str, bool]:
     named = [(of.lower(), (a or b or c).lower()) for of, a, b, c in _NAMES.findall(attributes)] if attributes else []
-    words = " ".join(value for _, value in named)
     lasting = " ".join(word for of, value in named if of != "id" for word in value.split() if not re.search(r"\d", word))
-    parts = set(re.findall(r"[a-z]+", words))
-    around = tag in _AROUND or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and bool(parts & _AROUND_WORDS)
-    return f"{tag}.{lasting}" if lasting else tag, around
+    names = {word for _, value in named for word in value.split()} & _AROUND_NAMES
+    doubtful = tag == "form" or tag not in ("html", "body", "article", "main") and bool(names - _HEADERS if inside else names or tag == "header")
+    return _DOUBTFUL * doubtful + (f"{tag}.{lasting}" if lasting else tag), tag in _AROUND
 
 
 def parse(text: str) -> Node:
@@ -95,6 +102,9 @@ def parse(text: str) -> Node:
                 del open_[low:]
         inside = any(n.tag in ("article", "main") for n in open_)
         node = Node(name, *_kind(name, tag[3], inside))
+        if name == "main":
+            for outer in open_:
+                outer.around = False
         open_[-1].items.append(node)
         if not tag[3].endswith("/"):
             open_.append(node)
@@ -104,7 +114,7 @@ def parse(text: str) -> Node:
 
 
 def blocks(root: Node) -> Iterator[tuple[tuple[str, ...], str]]:
-    """(path, text) of each block of text outside of what surrounds articles; the path names the open block elements."""
+    """(path, text) of each block of text outside of menus, footers and asides; the path names the open block elements."""
     run: list[str] = []
 
     def end(path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -119,13 +129,13 @@ def blocks(root: Node) -> Iterator[tuple[tuple[str, ...], str]]:
         item = next(items, None)
         if item is None:
             stack.pop()
-            if node.tag in _BLOCK:
+            if node.tag in _BLOCK or node.name[0] == _DOUBTFUL:
                 yield from end(path)
         elif isinstance(item, str):
             run.append(item)
         elif item.tag == "br":
             run.append(" ")
-        elif item.around or item.tag in _BLOCK:
+        elif item.around or item.tag in _BLOCK or item.name[0] == _DOUBTFUL:
             yield from end(path)
             if not item.around:
                 stack.append((item, iter(item.items), (*path, item.name)))
@@ -185,13 +195,48 @@ def align(paths: list[tuple[str, ...]], reference: list[tuple[str, ...]]) -> lis
     return [pair.get(p[:n], ()) + p[n:] for p, n in zip(paths, paired, strict=True)]
 
 
-def article_positions(paths: list[tuple[str, ...]], varies: list[bool]) -> list[bool]:
-    """Which text positions of a layout lie in the part with the article: the deepest element that holds all varying ones."""
-    slots = [p for p, v in zip(paths, varies, strict=True) if v] or paths
+def _in_article(names: tuple[str, ...]) -> bool:
+    return any(name.split(".")[0] in ("article", "main") for name in names) and not any(map(_OTHERS.search, names))
+
+
+def surrounding(paths: list[tuple[str, ...]], weights: list[int]) -> set[tuple[str, ...]]:
+    """The doubtful elements of a layout that do surround the article; ``weights`` are the lengths of varying text.
+
+    An element does not if it holds the main element, more text in article elements than there is beside it, or, with no
+    article element beside it, most of the text.
+    """
+    out = set()
+    for outer in {p[:n + 1] for p in paths for n, name in enumerate(p) if name[0] == _DOUBTFUL}:
+        depth, held, articles, beside, clear, main = len(outer), 0, 0, 0, 0, False
+        for p, weight in zip(paths, weights, strict=True):
+            if p[:depth] == outer:
+                held += weight
+                articles += weight * _in_article(p[depth - 1:])
+                main |= any(name.split(".")[0] == "main" for name in p[depth:])
+                continue
+            own = p[next((n for n, (x, y) in enumerate(zip(p, outer, strict=False)) if x != y), min(len(p), depth)):]
+            if _in_article(own):
+                beside += weight
+                clear += weight * all(name[0] != _DOUBTFUL for name in own)
+        if not (main or articles > beside or not clear and 2 * held > sum(weights)):
+            out.add(outer)
+    return out
+
+
+def article_positions(paths: list[tuple[str, ...]], varies: list[bool], lengths: list[int]) -> list[bool]:
+    """Which text positions of a layout lie in the part with the article: the deepest element that holds all varying ones.
+
+    What surrounds the article neither counts for that nor belongs to it.
+    """
+    around = surrounding(paths, [n * v for n, v in zip(lengths, varies, strict=True)] if any(varies) else lengths)
+    inner = [not any(p[:n] in around for n in range(1, len(p) + 1)) for p in paths]
+    slots = [p for p, v, i in zip(paths, varies, inner, strict=True) if v and i] or [p for p, i in zip(paths, inner, strict=True) if i]
+    if not slots:
+        return inner
     common = slots[0][:-1] if len(slots) == 1 else slots[0]
     for p in slots:
         common = common[:next((i for i, (x, y) in enumerate(zip(common, p, strict=False)) if x != y), min(len(common), len(p)))]
-    return [p[:len(common)] == common for p in paths]
+    return [i and p[:len(common)] == common for p, i in zip(paths, inner, strict=True)]
 
 
 def positions(page: str) -> tuple[int, dict[str, list[str]], list[int], list[str]]:
@@ -218,8 +263,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
                 shape, texts, _, _ = positions(page)
                 if texts:
                     seen = [hash_text("\n".join(t)) for t in texts.values()]
-                    out.append((host, shape, hash_text(f"{shape} {seen}"), list(texts), seen))
-            yield pd.DataFrame(out, columns=["host", "shape", "page", "paths", "seen"])
+                    out.append((host, shape, hash_text(f"{shape} {seen}"), list(texts), seen, [sum(map(len, t)) for t in texts.values()]))
+            yield pd.DataFrame(out, columns=["host", "shape", "page", "paths", "seen", "lengths"])
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -228,20 +273,24 @@ def wrappers(pages: DataFrame) -> DataFrame:
             yield batch[["host", "shape", "paths"]].assign(places=keys)
 
     @F.pandas_udf("array<boolean>")
-    def keep(paths: pd.Series, varies: pd.Series) -> pd.Series:
-        return pd.Series([article_positions([tuple(p.split("\t")) for p in ps], list(v)) for ps, v in zip(paths, varies, strict=True)])
+    def keep(paths: pd.Series, varies: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([article_positions([tuple(p.split("\t")) for p in ps], v.tolist(), n.tolist())
+                          for ps, v, n in zip(paths, varies, lengths, strict=True)])
 
-    found = stored(pages.select("host", "html").mapInPandas(read, "host string, shape long, page long, paths array<string>, seen array<long>"), "positions")
+    found = stored(pages.select("host", "html").mapInPandas(
+        read, "host string, shape long, page long, paths array<string>, seen array<long>, lengths array<long>"), "positions")
     layouts = stored(found.groupBy("host", "shape").agg(F.first("paths").alias("paths"), F.count("*").alias("n")), "layouts")
     reference = layouts.groupBy("host").agg(F.max_by("paths", F.struct("n", "shape")).alias("reference"))
     placed = stored(layouts.join(reference, "host").mapInPandas(place, "host string, shape long, paths array<string>, places array<long>"), "placed")
-    texts = found.select("host", "shape", "page", F.posexplode("seen").alias("i", "seen")).groupBy("host", "shape", "i") \
-        .agg(F.min("seen").alias("low"), F.max("seen").alias("high"), F.min("page").alias("one"), F.max("page").alias("other"))
+    texts = found.select("host", "shape", "page", F.posexplode(F.arrays_zip("seen", "lengths")).alias("i", "text")) \
+        .select("host", "shape", "page", "i", "text.seen", "text.lengths").groupBy("host", "shape", "i") \
+        .agg(F.min("seen").alias("low"), F.max("seen").alias("high"), F.min("page").alias("one"), F.max("page").alias("other"),
+             F.sum("lengths").alias("length"))
     texts = stored(texts.join(placed.select("host", "shape", F.posexplode("places").alias("i", "place")), ["host", "shape", "i"]), "texts")
     slots = texts.groupBy("host", "place").agg(((F.min("low") != F.max("high")) | (F.min("one") == F.max("other"))).alias("varies"))
     varies = texts.join(slots, ["host", "place"]).groupBy("host", "shape") \
-        .agg(F.sort_array(F.collect_list(F.struct("i", "varies"))).alias("slots"))
-    return placed.join(varies, ["host", "shape"]).select("host", "shape", keep("paths", "slots.varies").alias("keep"))
+        .agg(F.sort_array(F.collect_list(F.struct("i", "varies", "length"))).alias("slots"))
+    return placed.join(varies, ["host", "shape"]).select("host", "shape", keep("paths", "slots.varies", "slots.length").alias("keep"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

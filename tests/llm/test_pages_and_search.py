@@ -72,6 +72,18 @@ def test_texts_are_compared_across_layouts(spark):
     assert got == {i: f"Text {i}" for i in (0, 1, 2, 4, 5)} | {i: f"Title {i}\n\nText" for i in range(10, 14)}
 
 
+def test_elements_that_hold_the_article_stay(spark):
+    around = '<div class="ad">Buy {0}</div>{1}<div class="comments"><article>Nice {0}</article></div>'
+    pages = ['<div class="content has-sidebar"><article><div class="entry-header"><h1>Title {0}</h1></div><p>Some text {0}</article></div>',
+             '<div class="elementor-widget-text-editor"><h1>Title {0}</h1><p>Some text {0}</div>',
+             '<div class="content sidebar"><article><header class="header"><h1>Title {0}</h1></header><p>Some text {0}</article></div>',
+             '<form id="search"><main><h1>Title {0}</h1><p>Some text {0}</main></form>']
+    rows = [(10 * n + i, f"http://{n}.example/", around.format(i, page.format(i)), "x") for n, page in enumerate(pages) for i in range(3)]
+    rows += [(100 + i, "http://form.example/", f'<form><div class="menu">Menu {i}</div><h1>Title {i}</h1><p>Some text {i}</form>', "x") for i in range(3)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {r[0]: f"Title {r[0] % 10}\n\nSome text {r[0] % 10}" for r in rows}
+
+
 def test_a_host_with_many_layouts_has_a_row_for_each(spark):
     pages = [("h", "<div>Site</div><article>" + f"<h{i % 6 + 1}>Title {i}</h{i % 6 + 1}>" + "<ul><li>x" * (i // 6) + "</article>") for i in range(30)]
     got = wrappers(spark.createDataFrame(pages, "host string, html string")).collect()
