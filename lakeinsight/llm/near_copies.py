@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeinsight.llm.bagminhash import shingles, signatures
@@ -31,28 +31,42 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     With the default bands, a pair of similarity 0.8 shares a band with probability 0.9999, and more similar
     pairs more often. Null texts count as empty. Texts without words equal only texts that are the same.
-    Rows that share an id count as one document. Rows with a null id are classes of their own and stay.
+    Every row is a document of its own, also where ids are null or repeated. One row of each class is kept, the one
+    with the smallest id.
     """
+    return _classes(docs, id_col, text_col, similarity, width, bands, rows, block).drop("sha").withColumnRenamed("id", id_col)
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are kept, where no two rows have both the same id and the same text."""
+    kept = stored(_classes(docs, id_col, text_col).where("kept").select(F.col("id").alias("_id"), F.col("sha").alias("_sha")).distinct(), "kept")
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["_id"]) & (_sha(docs[text_col]) == kept["_sha"]), "left_semi")
+
+
+def _sha(text: Column) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str, similarity: float = 0.8, width: int = 5, bands: int = 40,
+             rows: int = 7, block: int = 256) -> DataFrame:
     python_ready(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    marked = stored(docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("sha"),
-                                _band_keys(width, bands, rows)(text).alias("keys")), "bands")
-    known = marked.where("id is not null")
-    first = stored(known.groupBy("sha").agg(F.min("id").alias("id")), "texts")
-    member = known.join(first, ["sha", "id"], "left_semi").select("id", F.explode("keys").alias("key"))
-    leader = member.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    near = connected_components(member.join(leader, "key").where("id <> first")
-                                .select(F.col("id").alias("a"), F.col("first").alias("b")))
-    links = _links(docs.select(F.col(id_col).alias("node"), text.alias("text")), stored(near, "candidates"),
-                   similarity, width, block)
-    copies = known.join(first.withColumnRenamed("id", "first"), "sha").select("id", "first")
-    classes = connected_components(links.union(copies.where("id <> first").distinct()))
-    named = known.select("id").join(classes, F.col("id") == F.col("node"), "left").select(
-        "id", F.coalesce("component", "id").alias("class_id"))
-    sizes = named.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    alone = marked.where("id is null").select("id", F.col("id").alias("class_id"), F.lit(1).cast("long"), F.lit(True))
-    return named.join(sizes, "class_id").select("id", "class_id", "class_size", (F.col("id") == F.col("class_id"))
-                                                .alias("kept")).union(alone).withColumnRenamed("id", id_col)
+    # Rows are numbered where they are stored, as numbers given in a second reading could differ; hence the text is stored too.
+    marked = stored(docs.select(F.monotonically_increasing_id().alias("node"), F.col(id_col).alias("id"), text.alias("text"),
+                                _sha(F.col(text_col)).alias("sha"), _band_keys(width, bands, rows)(text).alias("keys")), "bands")
+    first = stored(marked.groupBy("sha").agg(F.min("node").alias("first")), "texts")
+    member = marked.join(first, (marked["sha"] == first["sha"]) & (F.col("node") == F.col("first")), "left_semi") \
+        .select("node", F.explode("keys").alias("key"))
+    leader = member.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+    near = connected_components(member.join(leader, "key").where("node <> first")
+                                .select(F.col("node").alias("a"), F.col("first").alias("b")))
+    links = _links(marked.select("node", "text"), stored(near, "candidates"), similarity, width, block)
+    copies = marked.select("node", "sha").join(first, "sha").select("node", "first")
+    classes = connected_components(links.union(copies.where("node <> first")))
+    named = marked.select("node", "id", "sha").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    sizes = named.groupBy("class").agg(F.count("*").alias("class_size"), F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("least"))
+    return named.join(sizes, "class").select("id", F.col("least.id").alias("class_id"), "class_size",
+                                             (F.col("node") == F.col("least.node")).alias("kept"), "sha")
 
 
 def _band_keys(width: int, bands: int, rows: int):

@@ -8,7 +8,7 @@ import pytest
 from lakeinsight.llm.components import connected_components
 from lakeinsight.llm.exact_copies import copy_groups, drop_copies
 from lakeinsight.llm.mixing import mix_documents, mixing_plan, sized, source_targets, with_copies
-from lakeinsight.llm.near_copies import near_copy_classes
+from lakeinsight.llm.near_copies import drop_near_copies, near_copy_classes
 
 DOCS = "doc_id long, text string, source string, component string, text_sha256 string"
 
@@ -61,6 +61,17 @@ def test_near_copies_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.class_id) and r.class_size == list(root.values()).count(r.class_id) for r in rows)
 
 
+def test_near_copies_with_null_or_repeated_ids(spark):
+    long = " ".join(f"word{i}" for i in range(200))
+    other = " ".join(f"other{i}" for i in range(200))
+    table = docs(spark, [(None, long), (None, long + " a"), (1, other), (2, other + " b"), (2, "a text of its own under a repeated id")])
+    rows = near_copy_classes(table).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.class_size) for r in rows) == [(0, 0, 2), (0, 0, 2), (1, 1, 2), (2, 1, 2), (2, 2, 1)]
+    assert sorted(r.doc_id or 0 for r in rows if r.kept) == [0, 1, 2]
+    kept = [(r.doc_id, r.text[:5]) for r in drop_near_copies(table).collect()]
+    assert sorted(kept, key=str) == [(1, "other"), (2, "a tex"), (None, "word0")]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
