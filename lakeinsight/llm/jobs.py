@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeinsight.llm import exact_copies, language, mixing, near_copies, page_text, pieces, token_counts, top_vectors, url_rules, warc
+from lakeinsight.llm import (exact_copies, importance, language, mixing, near_copies, page_text, pieces, quality, token_counts, top_vectors,
+                             url_rules, warc, whitening)
 from lakeinsight.llm.stored import stored
 
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -96,3 +97,19 @@ def run_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = stored(mixing.sized(_table(spark, data_dir, "documents")).select("doc_id", "_source", "_size", "_class", "_chance"), "sized")
     return mixing.with_copies(sizes, mixing.mixing_plan(sizes)).select(
         "doc_id", F.col("_size").alias("size"), "source_size", "target", (F.col("copies") * F.col("_size")).alias("taken"), "rate", "copies")
+
+
+def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality measures of every document, and whether it stays."""
+    return quality.judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def run_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the four leading components, a row for each."""
+    vectors = stored(whitening.scaled_vectors(_table(spark, data_dir, "embeddings")), "vectors")
+    return whitening.whitened_rows(vectors, whitening.fit_whitening(vectors)).withColumnRenamed("id", "vec_id")
+
+
+def run_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of every document by its likeness to the benchmark, and the rank of those drawn."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
