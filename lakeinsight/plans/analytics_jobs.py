@@ -6,9 +6,11 @@ checkpoint root (see ``lakeinsight.session.run_folder``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeinsight.operators import features, profile, reports, sql_reports, windows
+from lakeinsight.operators import churn, features, forecasting, profile, reports, satisfaction, sql_reports, windows
 from lakeinsight.operators.transactions import enrich_transactions, transaction_quality_report
 from lakeinsight.plans import analytics
 from lakeinsight.session import reuse, run_folder
@@ -170,3 +172,15 @@ def run_analytics_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.analytics_suite_run(spark, read_transactions(spark, data_dir),
                                          read_table(spark, data_dir, "customer_profiles"),
                                          run_folder(spark, "analytics-suite"))
+
+
+def run_churn_risk(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    return churn.churn_risk(load_tx(spark, data_dir), as_of)
+
+
+def run_revenue_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    return forecasting.revenue_forecast(load_tx(spark, data_dir), as_of)
+
+
+def run_satisfaction_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return satisfaction.satisfaction_prediction(load_tx(spark, data_dir), f"{run_folder(spark, 'satisfaction')}/held-out-errors")
