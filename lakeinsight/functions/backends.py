@@ -124,5 +124,5 @@ class OllamaGenerator:
                                {"model": model, "prompt": prompt, "stream": False, "options": options},
                                self.timeout)
         if "response" not in reply:
-            raise ValueError(f"no response in reply: {str(reply)[:200]}")
+            raise ValueError(f"no response in reply: {reply}")
         return reply["response"]

@@ -1,11 +1,10 @@
 """Nearest-neighbour joins by cosine similarity.
 
-Exact search is a blocked nested-loop join: queries and points are hashed into
-blocks, every (query block, point block) pair meets in one cogroup, and a NumPy
-matrix product scores the pair of blocks in memory. Only each query's top k
-per block leaves the task — scored pairs never become rows — and a final
-ranking keeps the overall top k. Block counts come from the input sizes, so
-each task holds at most ``block_rows`` vectors per side.
+Exact search brings the queries to the points: blocks of queries of a bounded
+size go to all tasks, and each task scores the points it reads with a NumPy
+matrix product. Only each query's top k leaves the task — scored pairs never
+become rows, and stored vectors are never shuffled — and a final ranking keeps
+the overall top k.
 
 Approximate search (IVF) clusters the points with MLlib KMeans, sends each
 query to its ``nprobe`` nearest clusters, and runs the same kernel inside each
@@ -18,6 +17,7 @@ to 6 decimals tie, and ties go to the smaller point id.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -47,34 +47,26 @@ def _unit_rows(vectors) -> tuple[np.ndarray, np.ndarray]:
 
 
 def top_k_block(qids: np.ndarray, qmat: np.ndarray, pids: np.ndarray, pmat: np.ndarray, k: int,
-                exclude_self: bool, chunk: int = 2048) -> pd.DataFrame:
+                exclude_self: bool, cells: int = 1 << 22) -> pd.DataFrame:
     """Top k points of one point block for each query of one query block."""
-    out_q, out_p, out_s, out_k = [], [], [], []
-    if len(qids) == 0 or len(pids) == 0:
-        return pd.DataFrame({"query_id": [], "point_id": [], "score": [], "_key": []})
-    for start in range(0, len(qids), chunk):
-        qi = qids[start:start + chunk]
-        scores = qmat[start:start + chunk] @ pmat.T
+    found = [pd.DataFrame({"query_id": [], "point_id": [], "score": [], "_key": []}).astype({"query_id": "int64", "point_id": "int64"})]
+    step, kk = max(1, cells // max(1, len(pids))), min(k, len(pids))
+    for start in range(0, len(qids) if kk else 0, step):
+        qi = qids[start:start + step]
+        scores = qmat[start:start + step] @ pmat.T
         keys = np.round(scores, 6)
         if exclude_self:
-            keys = np.where(qi[:, None] == pids[None, :], -np.inf, keys)
-        kk = min(k, len(pids))
-        if kk < len(pids):
-            part = np.argpartition(-keys, kk - 1, axis=1)[:, :kk]
-            thresh = np.take_along_axis(keys, part, axis=1).min(axis=1)
-        else:
-            thresh = keys.min(axis=1)
-        for r in range(len(qi)):
-            cand = np.nonzero(keys[r] >= thresh[r])[0]
-            cand = cand[np.isfinite(keys[r, cand])]
-            order = np.lexsort((pids[cand], -keys[r, cand]))[:kk]
-            sel = cand[order]
-            out_q.extend([qi[r]] * len(sel))
-            out_p.extend(pids[sel].tolist())
-            out_s.extend(scores[r, sel].tolist())
-            out_k.extend(keys[r, sel].tolist())
-    return pd.DataFrame({"query_id": pd.Series(out_q, dtype="int64"), "point_id": pd.Series(out_p, dtype="int64"),
-                         "score": pd.Series(out_s, dtype="float64"), "_key": pd.Series(out_k, dtype="float64")})
+            keys[qi[:, None] == pids[None, :]] = -np.inf
+        best = np.argpartition(-keys, kk - 1, axis=1)[:, :kk]
+        least = np.take_along_axis(keys, best, axis=1).min(axis=1)
+        for r in np.flatnonzero((keys >= least[:, None]).sum(axis=1) > kk):  # ties for the last places
+            tied = np.flatnonzero(keys[r] >= least[r])
+            best[r] = tied[np.lexsort((pids[tied], -keys[r, tied]))[:kk]]
+        key = np.take_along_axis(keys, best, axis=1).ravel()
+        out = pd.DataFrame({"query_id": np.repeat(qi, kk), "point_id": pids[best.ravel()],
+                            "score": np.take_along_axis(scores, best, axis=1).ravel(), "_key": key})
+        found.append(out[np.isfinite(key)])
+    return pd.concat(found, ignore_index=True)
 
 
 def _kernel(k: int, exclude_self: bool):
@@ -96,30 +88,59 @@ def _rank_hits(hits: DataFrame, k: int) -> DataFrame:
 
 
 def knn_exact(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool = False,
-              block_rows: int = 4096, query_id: str = "query_id", point_id: str = "point_id",
-              vector: str = "vector", n_queries: int | None = None, n_points: int | None = None) -> DataFrame:
+              block_rows: int = 32768, query_id: str = "query_id", point_id: str = "point_id",
+              vector: str = "vector", n_queries: int | None = None) -> DataFrame:
     """Top k points for every query: (query_id, rank, point_id, score).
 
-    ``n_queries`` / ``n_points`` (upper bounds are fine) size the blocks; when
-    not given they are counted, so pass them when the inputs are costly to
-    recompute.
+    Points stay where they are stored: each task scores the points it reads against a block of at most about
+    ``block_rows`` queries, which all tasks get, and keeps k of them for each query. Only these are shuffled. With more
+    queries than fit in a block, the points are read once for each. ``n_queries``, where known, saves counting them;
+    the queries are then computed once.
     """
     ship_package(queries.sparkSession)
     q = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(vector).alias("vector"))
     p = points.select(F.col(point_id).cast("bigint").alias("point_id"), F.col(vector).alias("vector"))
-    n_q = q.count() if n_queries is None else n_queries
-    n_p = p.count() if n_points is None else n_points
-    qb, pb = max(1, math.ceil(n_q / block_rows)), max(1, math.ceil(n_p / block_rows))
-    # Block keys must be int on both sides (sequence gives int): cogroup matches groups by key hash.
-    q_rep = q.select("*", F.pmod(F.xxhash64("query_id"), F.lit(qb)).cast("int").alias("_qb"),
-                     F.explode(F.sequence(F.lit(0), F.lit(pb - 1))).alias("_pb"))
-    p_rep = p.select("*", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
-                     F.pmod(F.xxhash64("point_id"), F.lit(pb)).cast("int").alias("_pb"))
-    hits = (q_rep.groupBy("_qb", "_pb").cogroup(p_rep.groupBy("_qb", "_pb"))
-            .applyInPandas(_kernel(k, exclude_self), HIT_SCHEMA))
+    blocks = max(1, math.ceil((q.count() if n_queries is None else n_queries) / block_rows))
+    hits = None
+    for i in range(blocks):
+        block = q.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == i) if blocks > 1 else q
+        found = p.mapInPandas(_search(block.toPandas(), k, exclude_self), HIT_SCHEMA)
+        hits = found if hits is None else hits.unionByName(found)
     return _rank_hits(hits, k)
 
 
+def _search(queries: pd.DataFrame, k: int, exclude_self: bool, rows: int = 16384):
+    """A task's part of a search: the k best of its points for each query."""
+    matrix, ok = _unit_rows(queries["vector"].tolist())
+    ids, matrix = queries["query_id"].to_numpy()[ok], matrix[ok]
+
+    def best(hits: list[pd.DataFrame]) -> pd.DataFrame:
+        ranked = pd.concat(hits, ignore_index=True).sort_values(["query_id", "_key", "point_id"], ascending=[True, False, True])
+        return ranked.groupby("query_id", sort=False).head(k)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hits: list[pd.DataFrame] = []
+        for points in _joined(batches, rows):
+            found, usable = _unit_rows(points["vector"].tolist())
+            if len(ids) and usable.any():
+                hits = [best([*hits, top_k_block(ids, matrix, points["point_id"].to_numpy()[usable], found[usable], k, exclude_self)])]
+        yield from hits
+
+    return run
+
+
+def _joined(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """Batches put together until they have ``rows`` rows."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
 def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool = False,
             clusters: int | None = None, nprobe: int = 6, block_rows: int = 4096, seed: int = 7,
             train_rows: int = 200_000) -> DataFrame:
@@ -175,5 +196,5 @@ def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
     complete_ids = (ranked.groupBy("query_id").agg(F.count(F.lit(1)).alias("_got"))
                     .where(F.col("_got") >= want).select("query_id"))
     short = q.join(complete_ids, "query_id", "left_anti")
-    exact = knn_exact(short, p, k, exclude_self, block_rows, n_points=n_p)
+    exact = knn_exact(short, p, k, exclude_self)
     return ranked.join(complete_ids, "query_id", "left_semi").unionByName(exact)

@@ -8,7 +8,8 @@ materialise the output (``materialize``) before using it twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,67 +18,72 @@ from pyspark.sql import types as T
 
 from lakeinsight.session import checkpoint_root, ship_package
 
-GENERATION_TYPE = T.StructType([
-    T.StructField("response", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
+#: When a call began (microseconds since 1970), how long it took, and its error. Texts embedded in one call share these.
+CALL_FIELDS = [T.StructField("error", T.StringType()), T.StructField("started", T.LongType()), T.StructField("duration_ms", T.DoubleType())]
+EMBEDDING_TYPE = T.StructType([T.StructField("vector", T.ArrayType(T.FloatType())), *CALL_FIELDS])
+GENERATION_TYPE = T.StructType([T.StructField("response", T.StringType()), *CALL_FIELDS])
 
 
-def embed_column(df: DataFrame, text: Column, embedder, batch_size: int = 5) -> Column:
-    """A Column of float arrays: the embedder's vector for each text, null where the call failed.
+def _timed(call: Callable[[], object]) -> tuple[object, str | None, int, float]:
+    """What ``call`` returns (None if it fails), its error, when it began and the milliseconds it took."""
+    started, clock, result, error = time.time_ns() // 1000, time.perf_counter(), None, None
+    try:
+        result = call()
+        if result is None:
+            raise ValueError("empty reply")
+    except Exception as exc:
+        error = f"{type(exc).__name__}: {exc}"
+    return result, error, started, 1000 * (time.perf_counter() - clock)
+
+
+def embed_calls(df: DataFrame, text: Column, embedder, batch_size: int = 5) -> Column:
+    """A struct Column (vector, error, started, duration_ms); all null for null texts.
 
-    Texts go to the model ``batch_size`` at a time; a failing call nulls only
-    the vectors of its own batch.
+    Texts go to the model ``batch_size`` at a time; a failing call leaves the vectors of its own batch null.
     """
     ship_package(df.sparkSession)
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(EMBEDDING_TYPE)
+    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            values = texts.tolist()
-            out: list = [None] * len(values)
-            for start in range(0, len(values), batch_size):
-                part = values[start:start + batch_size]
-                idx = [i for i, t in enumerate(part) if t is not None]
-                if not idx:
-                    continue
-                try:
-                    vectors = embedder.embed([part[i] for i in idx])
-                except Exception:
-                    continue
-                for i, v in zip(idx, vectors):
-                    out[start + i] = v
-            yield pd.Series(out, dtype=object)
+            out: list[tuple] = [(None, None, None, None)] * len(texts)
+            given = [i for i, t in enumerate(texts) if t is not None]
+            for start in range(0, len(given), batch_size):
+                part = given[start:start + batch_size]
+                vectors, *call = _timed(lambda part=part: embedder.embed([texts.iloc[i] for i in part]))
+                for i, vector in zip(part, vectors or [None] * len(part), strict=True):
+                    out[i] = (vector, call[0] or (None if vector is not None else "no vector for this text"), *call[1:])
+            yield pd.DataFrame(out, columns=EMBEDDING_TYPE.names).astype({"started": "Int64"})
 
     return embed.asNondeterministic()(text)
 
 
+def embed_column(df: DataFrame, text: Column, embedder, batch_size: int = 5) -> Column:
+    """The embedder's vector for each text, null where the call failed."""
+    return embed_calls(df, text, embedder, batch_size)["vector"]
+
+
 def generate_column(df: DataFrame, prompt: Column, model: Column, temperature: Column, generator,
                     extra_options: dict | None = None) -> Column:
-    """A struct<response, error> Column: exactly one of the two is null for each non-null prompt."""
+    """A struct Column (response, error, started, duration_ms); exactly one of the first two is null for each non-null prompt.
+
+    The model gets ``extra_options`` and the temperature.
+    """
     ship_package(df.sparkSession)
     options = dict(extra_options or {})
 
     @F.pandas_udf(GENERATION_TYPE)
     def generate(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for prompts, models, temps in batches:
-            responses, errors = [], []
-            for p, m, t in zip(prompts.tolist(), models.tolist(), temps.tolist()):
-                if p is None:
-                    responses.append(None)
-                    errors.append(None)
+        for columns in batches:
+            out = []
+            for prompt, name, heat in zip(*columns, strict=True):
+                if prompt is None:
+                    out.append((None, None, None, None))
                     continue
-                try:
-                    opts = {**options, "temperature": None if t is None or pd.isna(t) else float(t)}
-                    text = generator.generate(p, m, opts)
-                    if text is None:
-                        raise ValueError("empty reply")
-                    responses.append(str(text))
-                    errors.append(None)
-                except Exception as exc:
-                    responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:1000])
-            yield pd.DataFrame({"response": responses, "error": errors})
+                given = {**options, "temperature": None if pd.isna(heat) else float(heat)}
+                text, *call = _timed(lambda prompt=prompt, name=name, given=given: generator.generate(prompt, name, given))
+                out.append((None if text is None else str(text), *call))
+            yield pd.DataFrame(out, columns=GENERATION_TYPE.names).astype({"started": "Int64"})
 
     return generate.asNondeterministic()(prompt, model, temperature)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeinsight.operators import knn
-from lakeinsight.operators.models import embed_column
+from lakeinsight.operators.models import embed_column, materialize
 from lakeinsight.sources import versioned
 
 PAYLOAD_TYPE = T.StructType([
@@ -332,7 +332,7 @@ FROM chunks
 
 def similarity_topk(points: DataFrame, manifest: Manifest, k: int = 4, approximate: bool = False) -> DataFrame:
     """k nearest other current valid points of every current valid point."""
-    valid = current_valid_points(points, manifest).select("point_id", "vector")
+    valid = materialize(current_valid_points(points, manifest).select("point_id", "vector"), "valid-points")
     queries = valid.select(F.col("point_id").alias("query_id"), "vector")
     if approximate:
         hits = knn.knn_ivf(queries, valid, k, exclude_self=True)

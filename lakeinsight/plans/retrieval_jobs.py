@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeinsight.functions.backends import EchoGenerator, HashingEmbedder
-from lakeinsight.operators import backlog, chunking, documents, prompts, rag, vectors
+from lakeinsight.operators import answer_traces, backlog, chunking, documents, evaluation, prompts, rag, vectors
 from lakeinsight.operators.vectors import Manifest
 from lakeinsight.plans import knowledge_base
 from lakeinsight.session import run_folder
@@ -190,6 +190,19 @@ def run_question_set_answers(spark: SparkSession, data_dir: str) -> DataFrame:
                                     default_generator())
 
 
+def run_traced_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "traced-answers")
+    return answer_traces.traced_question_answers(
+        spark, read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "chunk_vectors"), read_table(spark, data_dir, "prompt_templates"),
+        MANIFEST, default_embedder(), default_generator(), f"{root}/answers", f"{root}/spans")
+
+
+def run_retrieval_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.retrieval_evaluation(
+        read_table(spark, data_dir, "passages"), read_table(spark, data_dir, "judged_questions"), read_table(spark, data_dir, "relevance"),
+        f"{run_folder(spark, 'retrieval-evaluation')}/misses")
+
+
 def run_rag_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     from lakeinsight.plans.rag_suite import rag_suite_run
 
