@@ -126,6 +126,7 @@ def with_copies(sizes: DataFrame, plan: DataFrame, repeats: int = 3) -> DataFram
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` with each row as often as the mix reads it; rows with 0 copies, such as texts without words, go."""
-    sizes = sized(docs, id_col, text_col, source_col)
+    rows = docs.select(F.struct("*").alias("_row"))  # no column of theirs can clash with one of the plan's
+    sizes = sized(rows, f"_row.`{id_col}`", f"_row.`{text_col}`", f"_row.`{source_col}`")
     plan = mixing_plan(stored(sizes.select("_source", "_size", "_class", "_chance"), "sized"))
-    return with_copies(sizes, plan).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return with_copies(sizes, plan).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("_row.*")

@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 
 from lakeinsight.llm.bagminhash import shingles, signatures
 from lakeinsight.llm.components import connected_components
-from lakeinsight.llm.stored import python_ready, stored
+from lakeinsight.llm.stored import free_memory, python_ready, stored
 from lakeinsight.llm.text_arrays import flat_chunks, mix
 
 
+#: Hash values by which candidates are known before the exact join; as many integers at most are broadcast (2 MB).
+_SLOTS = 1 << 19
+
+
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
                       width: int = 5, bands: int = 40, rows: int = 7, block: int = 256) -> DataFrame:
     """A row per row of ``docs``: the id, ``class_id`` (smallest id of the class), ``class_size`` and ``kept``.
@@ -82,6 +86,7 @@ def _band_keys(width: int, bands: int, rows: int):
                 some = np.bincount(owner, minlength=b - a) > 0
                 out += [found[i] if some[i] else found[i][:0] for i in range(b - a)]
             yield pd.Series(out, index=texts.index, dtype=object)
+        free_memory()
     return keys
 
 
@@ -102,7 +107,10 @@ def _bags(width: int):
 
 def _links(texts: DataFrame, near: DataFrame, similarity: float, width: int, block: int) -> DataFrame:
     """(a, b): links that connect what links of at least ``similarity`` connect within each candidate set."""
-    bags = stored(texts.join(near, "node").select("component", "node", _bags(width)("text").alias("bag")), "bags")
+    # Texts of most other documents are left out before the rest is shuffled, by a table of hashes that cannot outgrow _SLOTS.
+    slot = F.pmod(F.xxhash64("node"), F.lit(_SLOTS)).cast("int").alias("slot")
+    some = texts.select("*", slot).join(F.broadcast(near.select(slot).distinct()), "slot", "left_semi").drop("slot")
+    bags = stored(some.join(near, "node").select("component", "node", _bags(width)("text").alias("bag")), "bags")
     head = bags.where("node = component").select("component", F.col("bag").alias("head"))
     shared = F.size(F.array_intersect("bag", "head"))
     alike = shared >= similarity * (F.size("bag") + F.size("head") - shared)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakeinsight.llm.stored import python_ready, stored
 from lakeinsight.llm.url_rules import url_host
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*(?:\"[^\"]*\"|'[^']*'|))*)>", re.S)
 _NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page. In the first ones, nothing but their own end tag is markup.
@@ -46,6 +46,10 @@ _OTHERS = re.compile(r"[. ](?:comment|related)")
 _DOUBTFUL = "!"
 
 
+#: Elements nested deeper share the content of their ancestor at this depth, as in browsers, so trees stay shallow.
+_DEEPEST = 400
+
+
 class Node:
     """An element: its tag with class and role but no numbers, which may differ on every page, whether it surrounds articles, and its children and texts in order."""
 
@@ -67,17 +71,19 @@ def _kind(tag: str, attributes: str, inside: bool) -> tuple[str, bool]:
 def parse(text: str) -> Node:
     """The tree of a page. Missing end tags are supplied; text of scripts, styles, forms' controls and comments is left out."""
     root = Node("html", "html", False)
-    open_, at = [root], 0
-    while tag := _TAG.search(text, at):
+    open_, at, last = [root], 0, text.rfind(">") + 1
+    while tag := _TAG.search(text, at, last):  # no tag ends after the last sign of that kind
         if tag.start() > at:
             open_[-1].items.append(text[at:tag.start()])
-        at = tag.end()
+        at = len(text) if tag[0].startswith("<!--") and not tag[0].endswith("-->") else tag.end()
         name = (tag[2] or "").lower()
         if not name or name in ("html", "head", "body"):  # what may stand in a head has no text, and anything else ends it
             continue
         if tag[1]:
             low = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == name or name == "p" and open_[i].tag in _HIDDEN), 0)
             if low and open_[low].tag == name:
+                if len(open_) > _DEEPEST and name in _BLOCK:
+                    open_[-1].items.append(Node("hr", "hr", False))
                 del open_[low:]
             continue
         if name in _RAW:
@@ -105,11 +111,15 @@ def parse(text: str) -> Node:
         if name == "main":
             for outer in open_:
                 outer.around = False
-        open_[-1].items.append(node)
+        if len(open_) > _DEEPEST:
+            node.items = open_[-1].items
+            node.items.append(Node("hr" if name in _BLOCK else "span", "hr", False))
+        else:
+            open_[-1].items.append(node)
         if not tag[3].endswith("/"):
             open_.append(node)
-    if at < len(text):
-        open_[-1].items.append(text[at:])
+    if rest := text[at:].partition("<!--")[0]:
+        open_[-1].items.append(rest)
     return root
 
 

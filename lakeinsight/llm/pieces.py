@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeinsight.llm.hash_table import HashTable
-from lakeinsight.llm.stored import python_ready
+from lakeinsight.llm.stored import free_memory, python_ready
 from lakeinsight.llm.text_arrays import SpanHashes, code_points, flat_chunks, mix, span_hashes
 
 SPACE = "▁"
@@ -270,6 +270,7 @@ def token_ids(docs: DataFrame, model_path: str, text_col: str = "text") -> Colum
 
     @F.pandas_udf("ids array<int>, restored boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        free_memory()
         encoder = _ENCODERS.setdefault(model_path, None) or Encoder(shared.value)
         _ENCODERS[model_path] = encoder
         for texts in batches:
@@ -280,5 +281,6 @@ def token_ids(docs: DataFrame, model_path: str, text_col: str = "text") -> Colum
                 ids += some
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=bool)})
         encoder.forget()  # workers live on and serve other stages
+        free_memory()
 
     return encode(F.col(text_col))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeinsight.session import run_folder, ship_package
@@ -24,3 +28,17 @@ def python_ready(spark: SparkSession, batch_bytes: int = 8 << 20) -> None:
     """
     ship_package(spark)
     spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(batch_bytes)))
+
+
+def free_memory() -> None:
+    """Give the memory that a Python worker has freed back to the system; for the beginning and end of tasks with large arrays.
+
+    Spark keeps workers for later stages, and the C library keeps what they free, so that a worker would hold the most that
+    any stage needed beside what the next one allocates. Arrays of over 4 MB are set to be given back at once.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):  # the GNU C library
+        library.mallopt(-3, 4 << 20)  # M_MMAP_THRESHOLD
+        library.malloc_trim(0)

@@ -36,7 +36,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's path
     starts with the rule's. Of several, the one with the longest host wins, then the longest path, then the
-    verdict that sorts last (``block`` over ``allow``). URLs that none fits get a null rule and ``default``.
+    verdict that sorts last (``block`` over ``allow``). URLs that none fits get a null rule and ``default``; null URLs and
+    those without ``://`` have an empty host, which no rule fits.
     """
     python_ready(pages.sparkSession)
     none = F.lit(None).cast("string")
@@ -71,8 +72,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
                     continue
                 found.append(next(((paths[fit][1] + fit, paths[fit][0]) for _, paths in reversed(stack)
                                    if (fit := longest_prefix(row.path, paths)) is not None), (None, default)))
-            out = batch.loc[batch["kind"] == 2, ["id", "host", "path"]]
-            yield out.assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
+            if found:  # Arrow has no type for the columns of an empty frame
+                out = batch.loc[batch["kind"] == 2, ["id", "host", "path"]]
+                yield out.assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
 
     kind = urls.schema["id"].dataType.simpleString()
     return ready.mapInPandas(sweep, f"id {kind}, host string, path string, rule string, verdict string").withColumnRenamed("id", id_col)

@@ -107,3 +107,11 @@ def test_targets_share_out_what_full_sources_leave(spark):
 def test_empty_tables(spark):
     none = docs(spark, [])
     assert not copy_groups(none).collect() and not near_copy_classes(none).collect() and not mix_documents(none).collect()
+
+
+def test_mixing_keeps_columns_named_like_those_of_the_plan(spark):
+    names = ["target", "source_size", "rate", "copies", "mean", "tilt", "limit"]
+    rows = [(i, "a b c " * (i % 7), f"s{i % 3}", *range(7)) for i in range(60)]
+    found = mix_documents(spark.createDataFrame(rows, ["doc_id", "text", "source", *names]))
+    assert found.columns == ["doc_id", "text", "source", *names] and found.count() > 0
+    assert {tuple(r) for r in found.collect()} <= set(rows)

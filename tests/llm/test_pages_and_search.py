@@ -104,3 +104,35 @@ def test_search_matches_all_scores(spark):
         best = sorted((-int(whole[q] @ whole[i]), i) for i in range(400) if i != q)[:3]
         want |= {(q, n + 1): (i, -s) for n, (s, i) in enumerate(best)}
     assert got == want
+
+
+def texts(html):
+    return [text for _, text in blocks(parse(html))]
+
+
+def test_quotes_open_values_only_after_an_equals_sign():
+    assert texts("<p title=Don't>First.</p><p>It isn't lost.</p><p>Third.</p>") == ["First.", "It isn't lost.", "Third."]
+    assert texts('<a href="/x"">Link</a>') == ["Link"]
+    assert texts('<p a = "x>y">in</p><p b="open>out') == ["in", "out"]
+    assert texts("a<!-- b > c") == ["a"]
+
+
+def test_deep_pages_keep_their_text_in_order(spark):
+    deep = "<div>" * 1500 + "one <b>and</b> two<div>three</div>four" + "</div>" * 1500 + "<p>five</p>"
+    pages = spark.createDataFrame([(1, "http://a.b/1", deep), (2, "http://a.b/2", deep.replace("one", "1")), (3, "http://a.b/3", "<a " * 50000)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert found[1].startswith("one and two\n\nthree") and found[2].startswith("1 and two")
+    assert found[3].startswith("<a <a")  # no tag without an end
+    assert texts(deep) == ["one and two", "three", "four", "five"]
+
+
+@pytest.mark.parametrize("urls", [[], ["http://www.example.com/en/a", None]])
+def test_rules_without_pages_beside_them(spark, urls):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string").repartition(8)
+        rules = spark.createDataFrame([("example.com", "/en/", "block"), ("org", "/", "block"), ("a.b", "/", "allow")], "host string, path string, verdict string")
+        assert sorted(r.verdict for r in judge_urls(pages, rules).collect()) == sorted(["block", "allow"][:len(urls)])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
