@@ -256,9 +256,6 @@ def _gather(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray
     return flat[np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
 def token_ids(docs: DataFrame, model_path: str, text_col: str = "text") -> Column:
     """A struct (ids, restored): the ids of each row's whole text (null: none), and whether they decode to it.
 
@@ -271,8 +268,8 @@ def token_ids(docs: DataFrame, model_path: str, text_col: str = "text") -> Colum
     @F.pandas_udf("ids array<int>, restored boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         free_memory()
-        encoder = _ENCODERS.setdefault(model_path, None) or Encoder(shared.value)
-        _ENCODERS[model_path] = encoder
+        texts = ids = same = some = None
+        encoder = Encoder(shared.value)
         for texts in batches:
             texts, ids, same = texts.fillna("").tolist(), [], []
             for a, b in flat_chunks(texts, 1 << 21):
@@ -280,7 +277,7 @@ def token_ids(docs: DataFrame, model_path: str, text_col: str = "text") -> Colum
                 same += [encoder.decode(i) == t for i, t in zip(some, texts[a:b], strict=True)]
                 ids += some
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=bool)})
-        encoder.forget()  # workers live on and serve other stages
+        del encoder, texts, ids, same, some  # workers live on and serve other stages
         free_memory()
 
     return encode(F.col(text_col))
