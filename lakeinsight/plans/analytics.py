@@ -51,7 +51,7 @@ EXPORTED = ("customer_segments", "product_performance")
 
 
 def analytics_report_export(spark: SparkSession, parquet_path: str, export_root: str) -> DataFrame:
-    """Six reports over the stored Parquet layout; two of them exported as single CSV files."""
+    """Six reports over the stored Parquet layout; two of them exported as single CSV files. An earlier export is replaced."""
     tx = lake.read_parquet_declared(spark, parquet_path)
     rows = []
     for name, build in REPORTS.items():
@@ -60,7 +60,7 @@ def analytics_report_export(spark: SparkSession, parquet_path: str, export_root:
             lake.write_csv(report, f"{export_root.rstrip('/')}/{name}")
             report = lake.read_csv_text(spark, f"{export_root.rstrip('/')}/{name}")
         else:  # stored, so that all its measures are computed and not only its rows counted
-            report.write.mode("errorifexists").parquet(f"{export_root.rstrip('/')}/{name}")
+            report.write.mode("overwrite").parquet(f"{export_root.rstrip('/')}/{name}")
             report = spark.read.schema(report.schema).parquet(f"{export_root.rstrip('/')}/{name}")
         rows.append(report.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(name in EXPORTED).alias("exported")))

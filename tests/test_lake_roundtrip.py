@@ -61,3 +61,24 @@ def test_exports_and_external_table(spark, sf0001, tmp_dir):
 
     life = analytics.table_lifecycle(spark, paths["parquet"], "tx_external_test", "tx_external_test_v1").first()
     assert (life.renamed_rows, life.table_exists, life.files_rows) == (tx.count(), False, tx.count())
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, tmp_dir):
+    rows = spark.range(200_000).selectExpr("id", "uuid() AS text", "2025 AS year", "IF(id % 100 = 0, CAST(id % 12 AS INT), 6) AS month").repartition(8)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1m")
+    try:
+        lake.write_partitioned(rows, f"{tmp_dir}/months")
+    finally:
+        spark.conf.set(key, before)
+    files = {m: len([f for f in os.listdir(f"{tmp_dir}/months/year=2025/month={m}") if f.endswith(".parquet")]) for m in (0, 4, 6, 8)}
+    assert files[6] > 2 and files[4] == 1
+    assert spark.read.parquet(f"{tmp_dir}/months").count() == 200_000
+
+
+def test_a_second_export_replaces_the_first(spark, sf0001, tmp_dir):
+    tx = enrich_transactions(read_transactions(spark, sf0001))
+    lake.write_parquet(tx, f"{tmp_dir}/tx")
+    first, second = (analytics.analytics_report_export(spark, f"{tmp_dir}/tx", f"{tmp_dir}/exports").collect() for _ in range(2))
+    assert sorted(first) == sorted(second)
