@@ -100,7 +100,7 @@ def fit_cutoffs(measures: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     With probability 1 - ``error``, no stratum loses more than ``risk`` of its good documents. Among the cutoffs that this
     allows, the one with the best balance is taken, a share of good documents weighing ``cost`` times one of bad
-    ones. Rules that gain nothing, or for which a stratum has too few labels, get no cutoff. Labels other than 1
+    ones. Rules that gain nothing, or for which a stratum has too few labels of either kind, get no cutoff. Labels other than 1
     (good) and 0 (bad), and those of unknown ids, are not used.
     """
     labelled = measures.join(labels.where(F.col(good_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(good_col).alias("good")), "id")
@@ -116,8 +116,8 @@ def fit_cutoffs(measures: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     whole, falling = Window.partitionBy("stratum", "rule"), Window.partitionBy("stratum", "rule").orderBy(F.desc("value"))
     steps = counts.select(
         "stratum", "rule", "value", F.lead("value").over(falling).alias("next"), F.sum("good").over(whole).alias("good"), F.sum("good").over(falling).alias("rejected"),
-        (F.sum("bad").over(falling) / F.sum("bad").over(whole)).alias("caught"))
-    gain = F.col("caught") - cost * F.col("rejected") / F.col("good")
+        F.try_divide(F.sum("bad").over(falling), F.sum("bad").over(whole)).alias("caught"))
+    gain = F.col("caught") - cost * F.try_divide("rejected", "good")
     # A cutoff half way to the next lower value rejects the same labelled documents.
     return steps.where("good > 0").withColumn("gain", gain).where((F.col("gain") > 0) & safe("rejected", "good")).groupBy("stratum", "rule").agg(
         F.max(F.struct("gain", "value", F.ceil((F.col("value") + F.coalesce("next", "value")) / 2).cast("int").alias("cutoff"), "good", "rejected")).alias("best")) \

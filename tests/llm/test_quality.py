@@ -73,3 +73,10 @@ def test_labels_of_other_kinds_are_ignored(spark):
 
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
+def test_a_language_with_labels_of_one_kind(spark):
+    docs, labels = labelled(spark, 3, 400)
+    for kind in (0, 1):
+        found = judge_quality(docs, labels.where(f"quality = {kind}"), risk=0.9).collect()
+        assert len(found) == 400 and all(not r.broken_rules for r in found)
