@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeinsight.operators.ordering import join_null_safe, value_positions
 from lakeinsight.session import checkpoint_root, reuse
 
 SPAN_COLUMNS = ["span_id", "trace_id", "parent_id", "project", "name", "start_time", "end_time", "duration_ms",
@@ -50,45 +51,13 @@ FROM (SELECT DISTINCT ON (span_id) * FROM spans ORDER BY span_id)
 """
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` where null equals null; the right side's key columns are dropped."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    out = left.join(renamed, cond, how)
-    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_r_{k}" for k in keys])
-
-
 def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                             buckets: int = 64) -> DataFrame:
-    """Exact nearest-rank percentiles per group: the smallest v with at least p of the values <= v.
-
-    Holding a whole group's values in one task does not survive a group with a
-    third of the rows, so each group's values are cut into ranges at
-    approximate quantiles; range counts locate the range holding the wanted
-    rank, and only that range's rows are sorted. The approximation only
-    balances work; results are exact.
-    """
-    vals = reuse(df.where(F.col(value).isNotNull()).select(*keys, value))
-    cut_probs = [i / buckets for i in range(1, buckets)]
-    cuts = F.percentile_approx(value, cut_probs, 10000) if cut_probs else F.array().cast("array<double>")
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), cuts.alias("_cuts"))
-    bucketed = _join_null_safe(vals, stats, keys, "inner").select(
-        *keys, value, "_n", F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(value))), F.lit(0)).alias("_b"))
-    counts = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = counts.withColumn("_through", F.sum("_c").over(w)).withColumn("_before", F.col("_through") - F.col("_c"))
-    wanted = counts.select("*", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("pname"), F.ceil(F.lit(p) * F.col("_n")).cast("bigint").alias("rank"))
-        for name, p in probs.items()])).alias("_t"))
-    wanted = wanted.where((F.col("_t.rank") > F.col("_before")) & (F.col("_t.rank") <= F.col("_through")))
-    wanted = wanted.select(*keys, "_b", F.col("_t.pname").alias("pname"),
-                           (F.col("_t.rank") - F.col("_before")).alias("_local"))
-    keys_b = keys + ["_b"]
-    in_range = _join_null_safe(bucketed, wanted.select(*keys_b).distinct(), keys_b, "left_semi")
-    lw = Window.partitionBy(*keys_b).orderBy(value)
-    ranked = in_range.withColumn("_local", F.row_number().over(lw))
-    hit = _join_null_safe(ranked, wanted, keys_b + ["_local"], "inner").select(*keys, "pname", F.col(value).alias("_v"))
-    return hit.groupBy(*keys).pivot("pname", list(probs)).agg(F.first("_v"))
+                             ranges: int | None = None) -> DataFrame:
+    """Exact nearest-rank percentiles per group: the smallest v with at least p of the values <= v."""
+    found = value_positions(df.where(F.col(value).isNotNull()), keys, value, ranges=ranges)
+    through = F.col("before") + F.col("n")
+    return found.groupBy(*keys).agg(*[
+        F.min(F.when(through >= F.ceil(F.lit(p) * F.col("total")), F.col(value))).alias(name) for name, p in probs.items()])
 
 
 def trace_summary(spans: DataFrame) -> DataFrame:
@@ -148,7 +117,7 @@ def model_latency(spans: DataFrame) -> DataFrame:
         F.sum(F.when(timed, F.col("duration_ms"))).alias("_timed_ms"))
     rate = F.when(F.col("_timed_ms") > 0, F.col("_timed_tokens") * 1000.0 / F.col("_timed_ms"))
     pct = nearest_rank_percentiles(spans, keys, "duration_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
-    return _join_null_safe(base, pct, keys, "left").select(
+    return join_null_safe(base, pct, keys, "left").select(
         *keys, "calls", "errors", "unfinished", "avg_ms", "p50_ms", "p95_ms", "tokens_in", "tokens_out",
         rate.alias("output_tokens_per_sec"))
 

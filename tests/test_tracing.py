@@ -59,7 +59,7 @@ def test_percentiles_are_nearest_rank(spark):
     df = tracing.normalize_spans(spark.createDataFrame(rows, SPANS))
     got = tracing.trace_summary(df).first()
     assert (got.p50_ms, got.p95_ms, got.calls) == (5.0, 10.0, 10)
-    skewed = tracing.nearest_rank_percentiles(df, ["project", "name"], "duration_ms", {"p": 0.3}, buckets=3).first()
+    skewed = tracing.nearest_rank_percentiles(df, ["project", "name"], "duration_ms", {"p": 0.3}, ranges=3).first()
     assert skewed.p == 3.0
 
 

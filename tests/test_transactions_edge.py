@@ -69,12 +69,12 @@ def test_high_value_excludes_exactly_1000_and_ranks_ties(spark):
     assert out[0].product == "Gadget" and out[0].state_avg_amount == 1833.33
 
 
-def test_rank_in_state_is_exact_whatever_the_buckets(spark):
+def test_rank_in_state_is_exact_whatever_the_ranges(spark):
     rows = [{"transaction_id": f"t{i}", "price": float(i % 7), "state": "AA" if i % 3 else None} for i in range(60)]
     tx = enrich_transactions(_raw(spark, rows))
-    expected = windows.rank_in_state(tx, buckets=1).collect()
-    for buckets in (2, 5, 64):
-        assert sorted(windows.rank_in_state(tx, buckets=buckets).collect(), key=repr) == sorted(expected, key=repr)
+    expected = windows.rank_in_state(tx, ranges=1).collect()
+    for ranges in (2, 5, 64):
+        assert sorted(windows.rank_in_state(tx, ranges=ranges).collect(), key=repr) == sorted(expected, key=repr)
 
 
 def test_empty_table_reports(spark):
