@@ -111,6 +111,24 @@ class EchoGenerator:
         return f"[{model} t={options.get('temperature')}] {lines[-1] if lines else ''} #{digest}"
 
 
+@dataclass(frozen=True)
+class OverlapJudge:
+    """Offline judge of answers: compares the words of an answer with those of its sources.
+
+    Reads prompts that end in an "Answer:" section after a "Sources:" section. An answer that admits not to know is
+    'declined', one with at least ``shared`` of its distinct words in the sources 'grounded', any other 'ungrounded'.
+    """
+
+    shared: float = 0.8
+
+    def generate(self, prompt: str, model: str, options: dict) -> str:
+        before, _, answer = prompt.rpartition("\n\nAnswer:\n")
+        if re.search(r"\b(do not|don't|cannot|can't) (know|tell|answer)\b", answer.lower()):
+            return "declined"
+        told, known = set(_TOKEN.findall(answer.lower())), set(_TOKEN.findall(before.partition("\n\nSources:\n")[2].lower()))
+        return "grounded" if len(told & known) >= self.shared * len(told) else "ungrounded"
+
+
 @dataclass(frozen=True)
 class OllamaGenerator:
     """Completions from an Ollama-compatible ``/api/generate`` endpoint (non-streaming)."""

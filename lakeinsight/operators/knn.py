@@ -81,7 +81,7 @@ def _kernel(k: int, exclude_self: bool):
     return run
 
 
-def _rank_hits(hits: DataFrame, k: int) -> DataFrame:
+def rank_hits(hits: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy(F.col("_key").desc(), F.col("point_id").asc())
     return (hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int"), "point_id", "score"))
@@ -106,7 +106,7 @@ def knn_exact(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
         block = q.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == i) if blocks > 1 else q
         found = p.mapInPandas(_search(block.toPandas(), k, exclude_self), HIT_SCHEMA)
         hits = found if hits is None else hits.unionByName(found)
-    return _rank_hits(hits, k)
+    return rank_hits(hits, k)
 
 
 def _search(queries: pd.DataFrame, k: int, exclude_self: bool, rows: int = 16384):
@@ -114,22 +114,24 @@ def _search(queries: pd.DataFrame, k: int, exclude_self: bool, rows: int = 16384
     matrix, ok = _unit_rows(queries["vector"].tolist())
     ids, matrix = queries["query_id"].to_numpy()[ok], matrix[ok]
 
-    def best(hits: list[pd.DataFrame]) -> pd.DataFrame:
-        ranked = pd.concat(hits, ignore_index=True).sort_values(["query_id", "_key", "point_id"], ascending=[True, False, True])
-        return ranked.groupby("query_id", sort=False).head(k)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hits: list[pd.DataFrame] = []
-        for points in _joined(batches, rows):
+        for points in joined_batches(batches, rows):
             found, usable = _unit_rows(points["vector"].tolist())
             if len(ids) and usable.any():
-                hits = [best([*hits, top_k_block(ids, matrix, points["point_id"].to_numpy()[usable], found[usable], k, exclude_self)])]
+                hits = [best_hits([*hits, top_k_block(ids, matrix, points["point_id"].to_numpy()[usable], found[usable], k, exclude_self)], k)]
         yield from hits
 
     return run
 
 
-def _joined(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+def best_hits(hits: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The k best of several lists of hits for each query."""
+    ranked = pd.concat(hits, ignore_index=True).sort_values(["query_id", "_key", "point_id"], ascending=[True, False, True])
+    return ranked.groupby("query_id", sort=False).head(k)
+
+
+def joined_batches(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
     """Batches put together until they have ``rows`` rows."""
     held: list[pd.DataFrame] = []
     for batch in batches:
@@ -190,7 +192,7 @@ def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
                      F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_pb")))
     hits = (q_blk.groupBy("_cell", "_pb").cogroup(p_blk.groupBy("_cell", "_pb"))
             .applyInPandas(_kernel(k, exclude_self), HIT_SCHEMA)).dropDuplicates(["query_id", "point_id"])
-    ranked = _rank_hits(hits, k)
+    ranked = rank_hits(hits, k)
     usable = usable_points.count()
     want = min(k, usable - 1 if exclude_self else usable)
     complete_ids = (ranked.groupBy("query_id").agg(F.count(F.lit(1)).alias("_got"))

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeinsight.operators import churn, features, forecasting, profile, reports, satisfaction, sql_reports, windows
+from lakeinsight.operators import churn, features, forecasting, profile, purchase_history, reports, satisfaction, sql_reports, windows
 from lakeinsight.operators.transactions import enrich_transactions, transaction_quality_report
 from lakeinsight.plans import analytics
 from lakeinsight.session import reuse, run_folder
@@ -184,3 +184,7 @@ def run_revenue_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt
 
 def run_satisfaction_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction.satisfaction_prediction(load_tx(spark, data_dir), f"{run_folder(spark, 'satisfaction')}/held-out-errors")
+
+
+def run_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_history.purchase_history_features(load_tx(spark, data_dir))

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeinsight.functions.backends import EchoGenerator, HashingEmbedder
-from lakeinsight.operators import answer_traces, backlog, chunking, documents, evaluation, prompts, rag, vectors
+from lakeinsight.functions.backends import EchoGenerator, HashingEmbedder, OverlapJudge
+from lakeinsight.operators import (answer_grounding, answer_traces, backlog, chunking, documents, evaluation, hybrid_search, prompts, rag,
+                                  vectors)
 from lakeinsight.operators.vectors import Manifest
 from lakeinsight.plans import knowledge_base
 from lakeinsight.session import run_folder
@@ -197,6 +198,16 @@ def run_traced_question_answers(spark: SparkSession, data_dir: str) -> DataFrame
         MANIFEST, default_embedder(), default_generator(), f"{root}/answers", f"{root}/spans")
 
 
+def run_answer_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return answer_grounding.answer_grounding(
+        spark, read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "chunk_vectors"), read_table(spark, data_dir, "prompt_templates"),
+        MANIFEST, default_embedder(), default_generator(), OverlapJudge(), f"{run_folder(spark, 'answer-grounding')}/counts")
+
+
+def run_hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hybrid_search.hybrid_search(read_table(spark, data_dir, "passages"), read_table(spark, data_dir, "judged_questions"))
+
+
 def run_retrieval_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.retrieval_evaluation(
         read_table(spark, data_dir, "passages"), read_table(spark, data_dir, "judged_questions"), read_table(spark, data_dir, "relevance"),
