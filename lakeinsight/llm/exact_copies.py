@@ -4,6 +4,9 @@ A text is cut into blocks of a fixed number of bytes. Blocks are sorted together
 blocks get the same integer as their name. Then adjacent names are paired and each distinct pair gets a name,
 until one name is left for each text. Texts of the same length have equal names exactly when they are equal:
 no hash decides, so no collision can. All of it is DataFrame operations.
+
+Names and groups are stored before rows are joined to them. Aggregated within the same stage, they would keep Spark from
+splitting a block or a group that many texts share.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     parts = F.greatest(F.ceil(size / block), F.lit(1)).cast("int")
     cut = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.substring("data", i * block + 1, F.lit(block)))
     blocks = rows.select("row", "id", "sha", size.alias("bytes"), parts.alias("parts"), F.posexplode(cut).alias("at", "block"))
-    names = blocks.select("block", F.monotonically_increasing_id().alias("name")).groupBy("block").agg(F.min("name").alias("name"))
+    names = stored(blocks.select("block", F.monotonically_increasing_id().alias("name")).groupBy("block").agg(F.min("name").alias("name")), "block-names")
     first = stored(blocks.join(names, "block").select(
         "row", "at", "name", "bytes", "parts", *(F.when(F.col("at") == 0, F.col(c)).alias(c) for c in ("id", "sha"))), "blocks")
 
@@ -37,15 +40,15 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         half = lambda side: F.max(F.when(F.col("at") % 2 == side, F.col("name")))
         pairs = stored(level.groupBy("row", F.floor(F.col("at") / 2).alias("pair"))
                        .agg(half(0).alias("left"), F.coalesce(half(1), F.lit(-1)).alias("right")), "pairs")
-        names = pairs.select("left", "right", F.monotonically_increasing_id().alias("name")) \
-            .groupBy("left", "right").agg(F.min("name").alias("name"))
+        names = stored(pairs.select("left", "right", F.monotonically_increasing_id().alias("name"))
+                       .groupBy("left", "right").agg(F.min("name").alias("name")), "pair-names")
         level = stored(pairs.join(names, ["left", "right"]).select("row", F.col("pair").alias("at"), "name"), "names")
         most = (most + 1) // 2
 
     heads = first.where("at = 0")
     named = heads.where("parts = 1").select("row", "id", "sha", "bytes", "name").union(
         heads.where("parts > 1").drop("name").join(level.select("row", "name"), "row").select("row", "id", "sha", "bytes", "name"))
-    groups = named.groupBy("bytes", "name").agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    groups = stored(named.groupBy("bytes", "name").agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size")), "groups")
     return named.join(groups, ["bytes", "name"]).select(
         F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), F.col("sha").alias("text_sha256"))

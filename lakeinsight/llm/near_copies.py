@@ -61,14 +61,15 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, similarity: float = 0.
     first = stored(marked.groupBy("sha").agg(F.min("node").alias("first")), "texts")
     member = marked.join(first, (marked["sha"] == first["sha"]) & (F.col("node") == F.col("first")), "left_semi") \
         .select("node", F.explode("keys").alias("key"))
-    leader = member.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+    # What rows are joined to is stored first, so that Spark can split a key or class that many of them share.
+    leader = stored(member.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last"), "leaders")
     near = connected_components(member.join(leader, "key").where("node <> first")
                                 .select(F.col("node").alias("a"), F.col("first").alias("b")))
     links = _links(marked.select("node", "text"), stored(near, "candidates"), similarity, width, block)
     copies = marked.select("node", "sha").join(first, "sha").select("node", "first")
     classes = connected_components(links.union(copies.where("node <> first")))
     named = marked.select("node", "id", "sha").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    sizes = named.groupBy("class").agg(F.count("*").alias("class_size"), F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("least"))
+    sizes = stored(named.groupBy("class").agg(F.count("*").alias("class_size"), F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("least")), "classes")
     return named.join(sizes, "class").select("id", F.col("least.id").alias("class_id"), "class_size",
                                              (F.col("node") == F.col("least.node")).alias("kept"), "sha")
 

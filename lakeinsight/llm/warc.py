@@ -105,11 +105,12 @@ def read_archive(source: BinaryIO, chunk: int = 1 << 15) -> Iterator[bytes]:
 
 
 def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least: int = 0,
-                   date: str = "2025-01-01T00:00:00Z", records: int = 50_000) -> DataFrame:
+                   date: str = "2025-01-01T00:00:00Z", file_bytes: int = 1 << 30) -> DataFrame:
     """Archive every page and return the files (path, records). Null pages have an empty payload.
 
     Of pages with equal payloads of at least ``least`` bytes, that with the smallest id is a response, the others
-    are revisits of it. A file holds up to ``records`` records.
+    are revisits of it. Rows that share an id are records of their own with that id. A task writes one file, and starts another
+    after ``file_bytes`` of records; ``spark.sql.files.maxPartitionBytes`` says how much a task reads.
     """
     from pyarrow.fs import FileSystem
 
@@ -125,14 +126,20 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
-        for batch in batches:
-            for start in range(0, len(batch), records):
-                part = batch.iloc[start:start + records]
-                name = f"{uuid.uuid4().hex}.warc.zst"
-                with files.open_output_stream(f"{root}/{name}", compression=None) as out:
-                    n = write_archive(out, (write_record(r.id, r.url, date, r.html.encode("utf-8", "replace"), r.first)
-                                            for r in part.itertuples(index=False)))
-                yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [n]})
+        rows = (r for batch in batches for r in batch.itertuples(index=False))
+
+        def records(row) -> Iterator[bytes]:
+            size = 0
+            while row is not None:
+                yield (record := write_record(row.id, row.url, date, row.html.encode("utf-8", "replace"), row.first))
+                size += len(record)
+                row = next(rows, None) if size < file_bytes else None
+
+        for row in rows:
+            name = f"{uuid.uuid4().hex}.warc.zst"
+            with files.open_output_stream(f"{root}/{name}", compression=None) as out:
+                n = write_archive(out, records(row))
+            yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [n]})
 
     return stored(rows.mapInPandas(write, "path string, records long"), "archive-list")
 

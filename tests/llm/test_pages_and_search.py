@@ -23,6 +23,18 @@ def test_archives_give_back_what_was_written(spark):
     assert {r.record_type for r in read_archives(write_archives(table, least=5)).where("record_id in (2, 4)").collect()} == {"response"}
 
 
+def test_a_task_writes_one_archive_up_to_a_size(spark):
+    table = spark.range(300, numPartitions=2).selectExpr("id AS page_id", "'u' AS url", "repeat(string(id), 200) AS html")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        assert [r.records for r in write_archives(table).collect()] == [150, 150]
+        parts = write_archives(table, file_bytes=30_000)
+        assert parts.count() > 4 and read_archives(parts).select("record_id").distinct().count() == 300
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_damaged_archives_fail():
     out = io.BytesIO()
     write_archive(out, iter([write_record(i, "u", "2025-01-01T00:00:00Z", b"text %d" % i * 40) for i in range(40)]))
