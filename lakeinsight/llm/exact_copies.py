@@ -30,9 +30,12 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     parts = F.greatest(F.ceil(size / block), F.lit(1)).cast("int")
     cut = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.substring("data", i * block + 1, F.lit(block)))
     blocks = rows.select("row", "id", "sha", size.alias("bytes"), parts.alias("parts"), F.posexplode(cut).alias("at", "block"))
-    names = stored(blocks.select("block", F.monotonically_increasing_id().alias("name")).groupBy("block").agg(F.min("name").alias("name")), "block-names")
-    first = stored(blocks.join(names, "block").select(
-        "row", "at", "name", "bytes", "parts", *(F.when(F.col("at") == 0, F.col(c)).alias(c) for c in ("id", "sha"))), "blocks")
+    # Blocks found once are most of the text; only the others have to be stored with a name, which is odd. Own names are even.
+    own = F.monotonically_increasing_id() * 2
+    names = stored(blocks.select("block", own.alias("own")).groupBy("block").agg((F.min("own") + 1).alias("name"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "block-names")
+    first = stored(blocks.withColumn("own", own).join(names, "block", "left").select(
+        "row", "at", F.coalesce("name", "own").alias("name"), "bytes", "parts", *(F.when(F.col("at") == 0, F.col(c)).alias(c) for c in ("id", "sha"))), "blocks")
 
     most = first.agg(F.max("parts")).first()[0] or 1
     level = first.where("parts > 1").select("row", "at", "name")
