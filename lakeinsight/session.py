@@ -31,14 +31,16 @@ def build_session(master: str | None = None, app_name: str = "lakeinsight",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local test session, a fresh folder is created
-    and registered, so that ``DataFrame.checkpoint`` and job outputs work.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    neither is set, a local session gets a fresh folder; on a cluster that is an
+    error, as executors could not see a folder of the driver's machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="lakeinsight-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

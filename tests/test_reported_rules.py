@@ -1,9 +1,13 @@
 """Single rules of dates, ids, lines, headings, stages and stored pointers, on small invented rows."""
 
+from types import SimpleNamespace
+
+import pytest
 from pyspark.sql import functions as F
 
 from lakeinsight.functions.columns import event_date, line_count
 from lakeinsight.plans.stages import Stage, run_stages
+from lakeinsight.session import checkpoint_root
 from lakeinsight.sources import lake, versioned
 
 
@@ -34,3 +38,9 @@ def test_the_last_complete_pointer_counts(spark, tmp_dir):
     for n in range(3):
         versioned.write_version(spark, tmp_dir, spark.range(n))
     assert versioned.read_current(spark, tmp_dir).count() == 2
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
