@@ -1,15 +1,19 @@
 """Nearest-neighbour joins by cosine similarity.
 
-Exact search brings the queries to the points: blocks of queries of a bounded
-size go to all tasks, and each task scores the points it reads with a NumPy
-matrix product. Only each query's top k leaves the task — scored pairs never
-become rows, and stored vectors are never shuffled — and a final ranking keeps
-the overall top k.
+Exact search brings a few queries to the points: they go to all tasks, and each
+task scores the points it reads, so that stored vectors are not shuffled. Many
+queries are cut into blocks, as are the points, and each task compares one
+block of queries with one block of points. Only each query's top k leaves a
+task — scored pairs never become rows — and a final ranking keeps the overall
+top k.
 
 Approximate search (IVF) clusters the points with MLlib KMeans, sends each
 query to its ``nprobe`` nearest clusters, and runs the same kernel inside each
 cluster; queries left with fewer than k candidates are answered exactly.
 
+The kernel finds with a single-precision matrix product which points can still
+be among a query's k best, and scores only those in double precision.
+
 Ranking: scores are computed in double precision; scores equal after rounding
 to 6 decimals tie, and ties go to the smaller point id.
 """
@@ -21,6 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,15 +75,99 @@ def top_k_block(qids: np.ndarray, qmat: np.ndarray, pids: np.ndarray, pmat: np.n
     return pd.concat(found, ignore_index=True)
 
 
+def vector_rows(table: pa.Table, id_column: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the matrix of a table's vectors, without those that are null or have no direction."""
+    table = table.filter(pc.is_valid(table["vector"]))
+    if table.num_rows == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros((0, 0), dtype=np.float32)
+    if len(pc.unique(pc.list_value_length(table["vector"]))) > 1:
+        raise ValueError("vectors of different lengths cannot be compared")
+    parts = [chunk.flatten().to_numpy(zero_copy_only=False) for chunk in table["vector"].chunks]
+    matrix = (parts[0] if len(parts) == 1 else np.concatenate(parts)).reshape(table.num_rows, -1)
+    ids, length = table[id_column].to_numpy(), _lengths(matrix)
+    usable = np.isfinite(length) & (length > 0)
+    return (ids, matrix) if usable.all() else (ids[usable], matrix[usable])
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
+
+
+def _ranges(n: int, first: int, most: int) -> Iterator[slice]:
+    """Slices of ``n`` rows, each twice as long as the one before, up to ``most``."""
+    start, step = 0, first
+    while start < n:
+        yield slice(start, min(n, start + step))
+        start, step = start + step, min(most, 2 * step)
+
+
+def nearest_rows(qids: np.ndarray, queries: np.ndarray, pids: np.ndarray, points: np.ndarray, k: int, exclude_self: bool,
+                 rows: int = 1024, columns: int = 2048) -> pa.Table:
+    """The k nearest points of each query, as rows of ``HIT_SCHEMA``.
+
+    Points are visited by rising id, so a later one counts only if its rounded score is higher than the k-th so far.
+    """
+    order = np.argsort(pids, kind="stable")
+    pids, p_length, q_length = pids[order], _lengths(points)[order], _lengths(queries)
+    p_unit = np.empty(points.shape, dtype=np.float32)
+    for part in _ranges(len(pids), columns, columns):
+        p_unit[part] = points[order[part]] / p_length[part, None]
+    slack = 4 * (points.shape[1] + 8) * 2.0 ** -24  # more than single precision can be off
+    few, found = 4 * k + 16, []
+    scratch = np.empty(rows * columns, dtype=np.float32)
+    for some in _ranges(len(qids) if len(pids) else 0, rows, rows):
+        exact, ids = queries[some] / q_length[some, None], qids[some]
+        unit = exact.astype(np.float32)
+        n = len(ids)
+        # Each query's best points so far: rounded score in millionths, position and score.
+        key, position, score = np.full((n, k), _NONE), np.full((n, k), len(pids)), np.zeros((n, k))
+        for part in _ranges(len(pids), 256, columns):
+            least = ((key[:, -1] + 0.5) / 1e6 - slack).astype(np.float32)
+            width = part.stop - part.start
+            near = np.matmul(unit, p_unit[part].T, out=scratch[:n * width].reshape(n, width)) >= least[:, None]
+            full = np.zeros(0, dtype=np.int64)
+            if np.count_nonzero(near) > few * n // 4:
+                full = np.flatnonzero(np.count_nonzero(near, axis=1) > few)
+                near[full] = False
+            r, c = np.divmod(np.flatnonzero(near), width)
+            value = np.einsum("ij,ij->i", exact[r], points[order[part][c]] / p_length[part][c, None])
+            if len(full):  # many points are near these queries: score all points of this part
+                scores = exact[full] @ (points[order[part]] / p_length[part, None]).T
+                better = scores.max(axis=1) * 1e6 > key[full, -1] + 0.4  # others only have points that tie with their k-th
+                full, scores = full[better], scores[better]
+                ranks = np.rint(scores * 1e6) * width - np.arange(width)
+                if exclude_self:
+                    ranks[ids[full][:, None] == pids[part]] = -np.inf
+                kk = min(k, width)
+                best = np.argpartition(-ranks, kk - 1, axis=1)[:, :kk]
+                r, c = np.concatenate([r, np.repeat(full, kk)]), np.concatenate([c, best.ravel()])
+                value = np.concatenate([value, np.take_along_axis(scores, best, axis=1).ravel()])
+            c = c + part.start
+            if exclude_self:
+                other = ids[r] != pids[c]
+                r, c, value = r[other], c[other], value[other]
+            if len(r):
+                changed = np.unique(r)
+                r = np.concatenate([r, np.repeat(changed, k)])
+                c, value = np.concatenate([c, position[changed].ravel()]), np.concatenate([value, score[changed].ravel()])
+                keys = np.concatenate([np.rint(value[:len(r) - k * len(changed)] * 1e6).astype(np.int64), key[changed].ravel()])
+                ranked = np.lexsort((c, -keys, r))
+                top = ranked[np.searchsorted(r[ranked], changed)[:, None] + np.arange(k)]
+                key[changed], position[changed], score[changed] = keys[top], c[top], value[top]
+        r, c = np.nonzero(key > _NONE)
+        found.append((ids[r], pids[position[r, c]], score[r, c], key[r, c] / 1e6))
+    columns_found = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], [], []]
+    return pa.table([pa.array(x, type=t) for x, t in zip(columns_found, _HIT_TYPES.types, strict=True)], schema=_HIT_TYPES)
+
+
+#: Below any score, in millionths.
+_NONE = np.int64(-(10 ** 12))
+_HIT_TYPES = pa.schema([("query_id", pa.int64()), ("point_id", pa.int64()), ("score", pa.float64()), ("_key", pa.float64())])
+
+
 def _kernel(k: int, exclude_self: bool):
-    def run(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
-        qmat, qok = _unit_rows(queries["vector"].tolist())
-        pmat, pok = _unit_rows(points["vector"].tolist())
-        if len(qmat) == 0 or len(pmat) == 0:
-            return pd.DataFrame({"query_id": [], "point_id": [], "score": [], "_key": []}).astype(
-                {"query_id": "int64", "point_id": "int64"})
-        return top_k_block(queries["query_id"].to_numpy()[qok], qmat[qok],
-                           points["point_id"].to_numpy()[pok], pmat[pok], k, exclude_self)
+    def run(queries: pa.Table, points: pa.Table) -> pa.Table:
+        return nearest_rows(*vector_rows(queries, "query_id"), *vector_rows(points, "point_id"), k, exclude_self)
     return run
 
 
@@ -92,35 +182,45 @@ def knn_exact(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool
               vector: str = "vector", n_queries: int | None = None) -> DataFrame:
     """Top k points for every query: (query_id, rank, point_id, score).
 
-    Points stay where they are stored: each task scores the points it reads against a block of at most about
-    ``block_rows`` queries, which all tasks get, and keeps k of them for each query. Only these are shuffled. With more
-    queries than fit in a block, the points are read once for each. ``n_queries``, where known, saves counting them;
-    the queries are then computed once.
+    Up to ``block_rows`` queries go to all tasks, and each task scores the points it reads against them. More queries are
+    compared with the points block by block. ``n_queries``, where known, saves counting them; the queries are then computed
+    once.
     """
     ship_package(queries.sparkSession)
     q = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(vector).alias("vector"))
     p = points.select(F.col(point_id).cast("bigint").alias("point_id"), F.col(vector).alias("vector"))
-    blocks = max(1, math.ceil((q.count() if n_queries is None else n_queries) / block_rows))
-    hits = None
-    for i in range(blocks):
-        block = q.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == i) if blocks > 1 else q
-        found = p.mapInPandas(_search(block.toPandas(), k, exclude_self), HIT_SCHEMA)
-        hits = found if hits is None else hits.unionByName(found)
-    return rank_hits(hits, k)
+    n = q.count() if n_queries is None else n_queries
+    if n > block_rows:
+        return rank_hits(_compare_blocks(q, n, p, k, exclude_self, 4 * block_rows), k)
+    return rank_hits(p.mapInArrow(_search(*vector_rows(q.toArrow(), "query_id"), k, exclude_self), HIT_SCHEMA), k)
 
 
-def _search(queries: pd.DataFrame, k: int, exclude_self: bool, rows: int = 16384):
-    """A task's part of a search: the k best of its points for each query."""
-    matrix, ok = _unit_rows(queries["vector"].tolist())
-    ids, matrix = queries["query_id"].to_numpy()[ok], matrix[ok]
+def _compare_blocks(q: DataFrame, n_queries: int, p: DataFrame, k: int, exclude_self: bool, block_rows: int) -> DataFrame:
+    """Each query's k best points of every block of about ``block_rows`` points, a task for each pair of blocks.
+
+    Both sides are cut finer where there would be fewer pairs than the cluster can work on.
+    """
+    least = math.ceil(math.sqrt(6 * q.sparkSession.sparkContext.defaultParallelism))
+    q_blocks, p_blocks = (max(least, math.ceil(n / block_rows)) for n in (n_queries, p.count()))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hits: list[pd.DataFrame] = []
-        for points in joined_batches(batches, rows):
-            found, usable = _unit_rows(points["vector"].tolist())
-            if len(ids) and usable.any():
-                hits = [best_hits([*hits, top_k_block(ids, matrix, points["point_id"].to_numpy()[usable], found[usable], k, exclude_self)], k)]
-        yield from hits
+    def dealt(rows: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
+        # More partitions than pairs, so that few hold two of them.
+        return rows.select("*", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias(own), copies).repartition(4 * q_blocks * p_blocks, "_q", "_p")
+
+    left, right = dealt(q, "query_id", "_q", q_blocks, "_p", p_blocks), dealt(p, "point_id", "_p", p_blocks, "_q", q_blocks)
+    return left.groupBy("_q", "_p").cogroup(right.groupBy("_q", "_p")).applyInArrow(_kernel(k, exclude_self), HIT_SCHEMA)
+
+
+def _search(ids: np.ndarray, queries: np.ndarray, k: int, exclude_self: bool):
+    """A task's part of a search: the k best of its points for each query."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
+        for batch in batches:
+            found = nearest_rows(ids, queries, *vector_rows(pa.Table.from_batches([batch]), "point_id"), k, exclude_self).to_pandas()
+            best = found if best is None else best_hits([best, found], k)
+        if best is not None:
+            yield pa.RecordBatch.from_pandas(best, schema=_HIT_TYPES, preserve_index=False)
 
     return run
 
@@ -144,7 +244,7 @@ def joined_batches(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.Da
 
 
 def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool = False,
-            clusters: int | None = None, nprobe: int = 6, block_rows: int = 4096, seed: int = 7,
+            clusters: int | None = None, nprobe: int = 6, block_rows: int = 16384, seed: int = 7,
             train_rows: int = 200_000) -> DataFrame:
     """Approximate top k via KMeans cells; queries short of k candidates fall back to exact search.
 
@@ -173,25 +273,30 @@ def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
     def nearest(m: int):
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def assign(vectors: pd.Series) -> pd.Series:
-            mat, _ = _unit_rows(vectors.tolist())
-            if len(mat) == 0:
-                return pd.Series([], dtype=object)
-            sims = mat @ centers.T
-            top = np.argsort(-sims, axis=1)[:, :m]
-            return pd.Series([row.tolist() for row in top])
+            cells = []
+            for part in _ranges(len(vectors), 1024, 1024):
+                mat, _ = _unit_rows(vectors.iloc[part].tolist())
+                cells += np.argsort(-(mat @ centers.T), axis=1)[:, :m].tolist()
+            return pd.Series(cells, dtype=object)
         return assign
 
     p_cells = p.select("*", F.element_at(nearest(1)("vector"), 1).cast("int").alias("_cell"))
     q_cells = q.select("*", F.explode(nearest(probe)("vector")).alias("_cell"))
-    sizes = p_cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("_n"))
-    blocks = sizes.select("_cell", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int").alias("_nb"))
-    p_blk = (p_cells.join(blocks, "_cell")
-             .select("point_id", "vector", "_cell", F.pmod(F.xxhash64("point_id"), F.col("_nb")).cast("int").alias("_pb")))
-    q_blk = (q_cells.join(blocks, "_cell")
-             .select("query_id", "vector", "_cell",
-                     F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_pb")))
-    hits = (q_blk.groupBy("_cell", "_pb").cogroup(p_blk.groupBy("_cell", "_pb"))
-            .applyInPandas(_kernel(k, exclude_self), HIT_SCHEMA)).dropDuplicates(["query_id", "point_id"])
+
+    def blocks(cells: DataFrame, name: str) -> DataFrame:
+        return cells.groupBy("_cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+
+    # A cell may hold any number of points and be near any number of queries: both are cut into blocks.
+    sizes = blocks(p_cells, "_np").join(blocks(q_cells, "_nq"), "_cell")
+
+    def dealt(cells: DataFrame, key: str, own: str, blocks: str, other: str, others: str) -> DataFrame:
+        return cells.join(F.broadcast(sizes), "_cell").select(key, "vector", "_cell", F.pmod(F.xxhash64(key), F.col(blocks)).cast("int").alias(own),
+                                                 F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other))
+
+    keys = ["_cell", "_q", "_p"]
+    hits = (dealt(q_cells, "query_id", "_q", "_nq", "_p", "_np").groupBy(*keys)
+            .cogroup(dealt(p_cells, "point_id", "_p", "_np", "_q", "_nq").groupBy(*keys))
+            .applyInArrow(_kernel(k, exclude_self), HIT_SCHEMA)).dropDuplicates(["query_id", "point_id"])
     ranked = rank_hits(hits, k)
     usable = usable_points.count()
     want = min(k, usable - 1 if exclude_self else usable)

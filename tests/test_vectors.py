@@ -68,6 +68,33 @@ def test_exact_knn_matches_brute_force_with_ties(spark, block_rows):
     assert got == _brute(ids, mat32, ids, mat32, 4, True)
 
 
+def test_many_queries_do_not_pass_through_the_driver(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    mat, ids = rng.normal(size=(50, 6)).astype(np.float32), np.arange(50)
+    df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, mat)], "point_id bigint, vector array<float>")
+
+    def refuse(*_):
+        raise AssertionError("the queries were collected")
+
+    with monkeypatch.context() as patched:
+        for method in ("toPandas", "toArrow"):
+            patched.setattr(type(df), method, refuse)
+        found = knn.knn_exact(df.withColumnRenamed("point_id", "query_id"), df, 3, True, 20)
+    mat = mat.astype(np.float64)
+    assert sorted((r.query_id, r.rank, r.point_id) for r in found.collect()) == _brute(ids, mat, ids, mat, 3, True)
+
+
+@pytest.mark.parametrize("distinct", [3, 200, 3000])
+def test_nearest_rows_orders_ties_by_id_in_large_groups_of_copies(distinct):
+    rng = np.random.default_rng(6)
+    mat = rng.normal(size=(distinct, 12)).astype(np.float32)[rng.integers(0, distinct, 3000)]
+    ids = rng.permutation(3000)
+    found = knn.nearest_rows(ids[:300], mat[:300], ids, mat, 4, True).to_pandas()
+    found["rank"] = found.sort_values(["_key", "point_id"], ascending=[False, True]).groupby("query_id").cumcount() + 1
+    exact = mat.astype(np.float64)
+    assert sorted(zip(found["query_id"], found["rank"], found["point_id"])) == _brute(ids, exact, ids[:300], exact[:300], 4, True)
+
+
 def test_k_above_index_size_and_zero_vectors(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [0.5, 0.5])], "point_id bigint, vector array<float>")
     q = spark.createDataFrame([(9, [1.0, 0.0]), (8, [0.0, 0.0])], "query_id bigint, vector array<float>")
