@@ -82,3 +82,19 @@ def test_a_second_export_replaces_the_first(spark, sf0001, tmp_dir):
     lake.write_parquet(tx, f"{tmp_dir}/tx")
     first, second = (analytics.analytics_report_export(spark, f"{tmp_dir}/tx", f"{tmp_dir}/exports").collect() for _ in range(2))
     assert sorted(first) == sorted(second)
+
+
+def test_flat_layouts_are_written_without_a_shuffle(spark, tmp_dir):
+    spark.range(0, 10_000, 1, 8).write.parquet(f"{tmp_dir}/rows")
+    stored = spark.read.parquet(f"{tmp_dir}/rows")
+    tracker = spark.sparkContext.statusTracker()
+    for name, write, most in (("parquet", lake.write_parquet, 4), ("json", lake.write_json, 2)):
+        spark.sparkContext.setJobGroup(f"write-{name}", name)
+        try:
+            write(stored, f"{tmp_dir}/{name}", max_files=most)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(f"write-{name}")]
+        assert [len(j.stageIds) for j in jobs] == [1]
+        assert len([f for f in os.listdir(f"{tmp_dir}/{name}") if f.endswith(name)]) <= most
+        assert spark.read.format(name).load(f"{tmp_dir}/{name}").count() == 10_000
