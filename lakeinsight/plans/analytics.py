@@ -24,9 +24,12 @@ def transactions_lake_load(spark: SparkSession, raw: DataFrame, root: str) -> Da
     """Store the distinct deliveries once, write the three layouts of the enriched rows
     from that copy, then read each layout back and count it.
 
-    The few writers of the flat layouts read only the raw columns, tightly compressed, and derive the others."""
+    The few writers of the flat layouts read only the raw columns, tightly compressed, and derive the others. Rows are
+    stored in order of time: neighbouring times share most of their digits, which takes less space the more rows there are."""
     paths = layout_paths(root)
-    tx = enrich_columns(materialize(distinct_deliveries(raw), "deliveries", compression="zstd")).select(*TX_COLUMNS)
+    in_time = ["timestamp", "transaction_id"]
+    deliveries = distinct_deliveries(raw).repartitionByRange(*in_time).sortWithinPartitions(*in_time)
+    tx = enrich_columns(materialize(deliveries, "deliveries", compression="zstd")).select(*TX_COLUMNS)
     lake.write_parquet(tx, paths["parquet"], max_files=4)
     lake.write_partitioned(tx, paths["partitioned"])
     lake.write_json(tx, paths["json"], max_files=2)

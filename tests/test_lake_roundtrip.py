@@ -1,14 +1,17 @@
 """Stored layouts read back to the rows that were written; catalog operations keep files."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lakeinsight.operators import reports, sql_reports
 from lakeinsight.operators.transactions import enrich_transactions
 from lakeinsight.plans import analytics
+from lakeinsight.session import checkpoint_root
 from lakeinsight.sources import lake
-from lakeinsight.sources.tables import TX_COLUMNS, read_transactions
+from lakeinsight.sources.tables import RAW_TRANSACTION_SCHEMA, TX_COLUMNS, read_transactions
 
 
 def _key(rows):
@@ -98,3 +101,16 @@ def test_flat_layouts_are_written_without_a_shuffle(spark, tmp_dir):
         assert [len(j.stageIds) for j in jobs] == [1]
         assert len([f for f in os.listdir(f"{tmp_dir}/{name}") if f.endswith(name)]) <= most
         assert spark.read.format(name).load(f"{tmp_dir}/{name}").count() == 10_000
+
+
+def test_a_load_stores_the_deliveries_in_order_of_time(spark, tmp_dir):
+    raw = spark.createDataFrame([], RAW_TRANSACTION_SCHEMA)
+    times = F.date_format(F.timestamp_seconds(F.lit(1_750_000_000) + F.col("id") * 7919 % 1_000_003), "yyyy-MM-dd'T'HH:mm:ss")
+    rows = spark.range(0, 5_000, 1, 8).select(F.col("id").cast("string").alias("transaction_id"), times.alias("timestamp"),
+                                              F.current_timestamp().cast("timestamp_ntz").alias("ingested_at"))
+    before = set(os.listdir(checkpoint_root(spark)))
+    analytics.transactions_lake_load(spark, raw.unionByName(rows, allowMissingColumns=True), tmp_dir)
+    stored, = (d for d in set(os.listdir(checkpoint_root(spark))) - before if d.startswith("deliveries-"))
+    files = [pq.read_table(f, columns=["timestamp"])["timestamp"].to_pylist() for f in glob.glob(f"{checkpoint_root(spark)}/{stored}/*.parquet")]
+    in_order = [t for times in sorted(filter(None, files)) for t in times]
+    assert len(in_order) == 5_000 and in_order == sorted(in_order)
