@@ -243,6 +243,15 @@ def joined_batches(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.Da
         yield pd.concat(held)
 
 
+def unit_vectors(points: DataFrame) -> DataFrame:
+    """Each ``vector`` scaled to length 1, as the ``features`` that MLlib reads."""
+    from pyspark.ml.feature import Normalizer
+    from pyspark.ml.functions import array_to_vector
+
+    given = points.select(array_to_vector("vector").alias("given"))
+    return Normalizer(inputCol="given", outputCol="features").transform(given).select("features")
+
+
 def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool = False,
             clusters: int | None = None, nprobe: int = 6, block_rows: int = 16384, seed: int = 7,
             train_rows: int = 200_000) -> DataFrame:
@@ -251,7 +260,6 @@ def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
     Input columns: queries (query_id, vector), points (point_id, vector).
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
 
     ship_package(queries.sparkSession)
     p = points.select(F.col("point_id").cast("bigint").alias("point_id"), F.col("vector").alias("vector"))
@@ -259,14 +267,12 @@ def knn_ivf(queries: DataFrame, points: DataFrame, k: int, exclude_self: bool =
     n_p = p.count()
     if clusters is None:
         clusters = max(1, int(round(math.sqrt(n_p) / 2)))
-    unit = F.transform("vector", lambda x: x / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, y: a + y * y)))
     usable_points = p.where(F.exists("vector", lambda x: x != 0))
     # Cell centres are learnt from a bounded sample (every point is still assigned and searched);
     # the sample only shapes the cells, never which rows are answered.
     fraction = min(1.0, train_rows / max(n_p, 1))
     train = usable_points.sample(fraction=fraction, seed=seed) if fraction < 1.0 else usable_points
-    model = KMeans(k=clusters, seed=seed, maxIter=10, initSteps=2).fit(
-        train.select(array_to_vector(unit).alias("features")))
+    model = KMeans(k=clusters, seed=seed, maxIter=10, initSteps=2).fit(unit_vectors(train))
     centers = np.vstack([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
     probe = min(nprobe, len(centers))
 

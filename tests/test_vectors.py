@@ -1,9 +1,11 @@
 """Vector collection rules and nearest-neighbour joins against brute force."""
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeinsight.operators import knn, vectors
 from lakeinsight.operators.vectors import CollectionMismatch, Manifest
@@ -102,6 +104,15 @@ def test_k_above_index_size_and_zero_vectors(spark):
     assert got == [(9, 1, 1), (9, 2, 3)]
 
 
+def test_vectors_are_scaled_in_proportion_to_their_length(spark):
+    vector = F.transform(F.sequence(F.lit(1), F.lit(8192)), lambda i: (i + F.col("id")).cast("double"))
+    rows = spark.range(0, 200, 1, 4).select(vector.alias("vector"))
+    started = time.perf_counter()
+    features = [r.features.toArray() for r in knn.unit_vectors(rows).collect()]
+    assert time.perf_counter() - started < 20  # seconds; where each entry adds up the whole vector, it takes minutes
+    assert len(features) == 200 and np.allclose(np.linalg.norm(features, axis=1), 1)
+
+
 def test_approximate_knn_recall(spark):
     rng = np.random.default_rng(5)
     centers = rng.normal(size=(8, 16))
