@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,4 +50,6 @@ def churn_risk(tx: DataFrame, as_of: dt.date, horizon: int = 30, snapshots: int
         return now.select("customer_id", "last_date", F.lit((quiet + 1) / (seen + 2)).alias("churn_risk"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(labelCol="quiet", regParam=1e-4, maxIter=50).fit(assembler.transform(past))
-    return model.transform(assembler.transform(now)).select("customer_id", "last_date", vector_to_array("probability")[1].alias("churn_risk"))
+    # The fitted model holds on to its session, which cannot always be sent to tasks: they get its coefficients.
+    margin = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients, strict=True)), F.lit(float(model.intercept)))
+    return now.select("customer_id", "last_date", (1 / (1 + F.exp(-margin))).alias("churn_risk"))
