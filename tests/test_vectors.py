@@ -2,8 +2,10 @@
 
 import datetime as dt
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +99,34 @@ def test_nearest_rows_orders_ties_by_id_in_large_groups_of_copies(distinct):
     assert sorted(zip(found["query_id"], found["rank"], found["point_id"])) == _brute(ids, exact, ids[:300], exact[:300], 4, True)
 
 
+def _vector_table(name, ids, mat, batch_rows):
+    batches = []
+    for start in range(0, len(ids), batch_rows):
+        part = mat[start:start + batch_rows]
+        vector = pa.ListArray.from_arrays(pa.array(np.arange(0, part.size + 1, part.shape[1]), pa.int32()), part.ravel())
+        batches.append(pa.record_batch({name: pa.array(ids[start:start + batch_rows]), "vector": vector}))
+    return pa.Table.from_batches(batches)
+
+
+def test_comparing_blocks_holds_one_copy_of_the_points():
+    rng = np.random.default_rng(8)
+    mat = rng.normal(size=(60_000, 128)).astype(np.float32)
+    ids = rng.permutation(len(mat))
+    queries, points = _vector_table("query_id", ids[:200], mat[:200], 70), _vector_table("point_id", ids, mat, 10_000)
+    tracemalloc.start()
+    try:
+        found = knn._kernel(2, True)(queries, points).to_pandas()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.6 * mat.nbytes
+    assert found.groupby("query_id").size().tolist() == [2] * 200
+    some = found[found["query_id"].isin(ids[68:72])].sort_values(["query_id", "_key", "point_id"], ascending=[True, False, True])
+    exact = mat.astype(np.float64)
+    want = _brute(ids, exact, ids[68:72], exact[68:72], 2, True)
+    assert list(zip(some["query_id"], some["point_id"])) == [(q, p) for q, _, p in want]
+
+
 def test_k_above_index_size_and_zero_vectors(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [0.5, 0.5])], "point_id bigint, vector array<float>")
     q = spark.createDataFrame([(9, [1.0, 0.0]), (8, [0.0, 0.0])], "query_id bigint, vector array<float>")
