@@ -93,15 +93,15 @@ def generate_column(df: DataFrame, prompt: Column, model: Column, temperature: C
     return generate.asNondeterministic()(prompt, model, temperature)
 
 
-def materialize(df: DataFrame, name: str = "materialized", compression: str = "snappy") -> DataFrame:
+def materialize(df: DataFrame, name: str = "materialized", compression: str = "snappy", **options: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Later actions read the stored rows instead of recomputing (and re-calling
     models), and the lineage is cut, so a lost executor re-reads files rather
-    than replaying model calls.
+    than replaying model calls. ``options`` go to the Parquet writer.
     """
     import uuid
 
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").option("compression", compression).parquet(path)
+    df.write.mode("errorifexists").options(compression=compression, **options).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -15,6 +15,10 @@ from lakeinsight.sources import catalog, lake
 from lakeinsight.sources.tables import TX_COLUMNS
 
 
+#: Parquet options for stored rows that few tasks read: long texts in order share their beginnings in the second format version.
+TIGHT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9", "parquet.writer.version": "v2"}
+
+
 def layout_paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
     return {"parquet": f"{root}/parquet", "partitioned": f"{root}/partitioned", "json": f"{root}/json"}
@@ -29,7 +33,7 @@ def transactions_lake_load(spark: SparkSession, raw: DataFrame, root: str) -> Da
     paths = layout_paths(root)
     in_time = ["timestamp", "transaction_id"]
     deliveries = distinct_deliveries(raw).repartitionByRange(*in_time).sortWithinPartitions(*in_time)
-    tx = enrich_columns(materialize(deliveries, "deliveries", compression="zstd")).select(*TX_COLUMNS)
+    tx = enrich_columns(materialize(deliveries, "deliveries", **TIGHT)).select(*TX_COLUMNS)
     lake.write_parquet(tx, paths["parquet"], max_files=4)
     lake.write_partitioned(tx, paths["partitioned"])
     lake.write_json(tx, paths["json"], max_files=2)
